@@ -220,29 +220,31 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns, dropping nulls pair by pair.
 
-    One aggregation pass computes the centred sums of every unordered pair
-    (``regr_*`` skip rows where either value is null); r is null for fewer
-    than two rows or a constant column.
+    The table is unpivoted to long ``(x, y, x value, y value)`` rows, one per
+    unordered column pair, rows with a null on either side dropped, and one
+    small aggregate per pair (``regr_*`` centred sums) runs over it; partial
+    aggregation keeps one running state per pair in each task.  r is null
+    for fewer than two rows or a constant column; r(x, y) and r(y, x) are
+    the same number.
     """
     columns = list(columns)
-    aggs, pairs = [], []
-    for i, x in enumerate(columns):
-        for j in range(i, len(columns)):
-            y = columns[j]
-            xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
-            idx = len(pairs)
-            pairs.append((x, y))
-            aggs += [F.regr_count(yc, xc).alias(f"n{idx}"), F.regr_sxy(yc, xc).alias(f"sxy{idx}"),
-                     F.regr_sxx(yc, xc).alias(f"sxx{idx}"), F.regr_syy(yc, xc).alias(f"syy{idx}")]
-    sums = df.agg(*aggs)
-    entries = []
-    for idx, (x, y) in enumerate(pairs):
-        raw = F.try_divide(F.col(f"sxy{idx}"), F.sqrt(F.col(f"sxx{idx}") * F.col(f"syy{idx}")))
-        r = F.when(F.col(f"n{idx}") >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-        entries.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), r.alias("r")))
-        if x != y:
-            entries.append(F.struct(F.lit(y).alias("x"), F.lit(x).alias("y"), r.alias("r")))
-    return sums.select(F.inline(F.array(*entries)))
+    pairs = [(x, columns[j]) for i, x in enumerate(columns) for j in range(i, len(columns))]
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(x).cast("double").alias("vx"),
+                 F.col(y).cast("double").alias("vy"))
+        for x, y in pairs]))).where(F.col("vx").isNotNull() & F.col("vy").isNotNull())
+    sums = long.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"), F.regr_sxy("vy", "vx").alias("sxy"),
+                                      F.regr_sxx("vy", "vx").alias("sxx"), F.regr_syy("vy", "vx").alias("syy"))
+    raw = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    # ``least``/``greatest`` skip nulls, so clamp only a defined r.
+    r = F.when((F.col("n") >= 2) & raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+    one = sums.select("x", "y", r.alias("r"))
+    # Every pair appears once per order; pairs with no complete row have a null r.
+    spark = df.sparkSession
+    grid = spark.createDataFrame(pairs, "x string, y string")
+    full = grid.join(one, ["x", "y"], "left")
+    mirrored = full.where(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "r")
+    return full.unionByName(mirrored)
 
 
 # ---------------------------------------------------------------- histograms
@@ -285,8 +287,9 @@ def date_histogram(df: DataFrame, ts: str = "a_actual_dt", bins: int = 30, count
         "bin", "lower", F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name))
 
 
-def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
-    """Gaussian kernel density on an even grid over [min, max], bandwidth ``s * n^(-1/5)``.
+def density_curve(df: DataFrame, column: str, points: int = 200, low: float | None = None,
+                  high: float | None = None) -> DataFrame:
+    """Gaussian kernel density on an even grid over [min, max] (or [low, high]), bandwidth ``s * n^(-1/5)``.
 
     Each distinct value (with its count) spreads its kernel over the grid;
     the per-point sums are reduced map-side.  The grid is a fixed number of
@@ -296,6 +299,8 @@ def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     stats = values.agg(F.count("v").alias("n"), F.stddev_samp("v").alias("s"),
                        F.min("v").alias("lo"), F.max("v").alias("hi")).collect()[0]
     n, s, lo, hi = stats["n"], stats["s"], stats["lo"], stats["hi"]
+    lo = lo if low is None else float(low)
+    hi = hi if high is None else float(high)
     spark = df.sparkSession
     step = (hi - lo) / (points - 1) if lo is not None else None
     grid = spark.range(1, points + 1).select(

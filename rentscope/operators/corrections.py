@@ -36,6 +36,7 @@ DEFAULT_PARAMS = {"iterations": 100, "learning_rate": 0.1, "depth": 6, "subsampl
                   "colsample_bylevel": 1.0, "min_data_in_leaf": 1}
 SEED = 42
 PATIENCE = 30
+ROWS_PER_PARTITION = 50_000
 
 
 def label_column(df: DataFrame) -> DataFrame:
@@ -252,8 +253,12 @@ def fit_corrections(train: DataFrame, validation: DataFrame | None = None, param
         return assembler.transform(encoded.withColumns(numeric_features(features, text, fill))) \
             .select("features", "label")
 
-    parts = train.sparkSession.sparkContext.defaultParallelism
-    train_vec = vectors(encoded_train).repartition(parts).cache()
+    # Boosting makes a few passes per tree; on small data the per-task cost dominates, so the
+    # training rows get about one partition per ROWS_PER_PARTITION rows, at most one per core.
+    train_vec = vectors(encoded_train).cache()
+    rows = train_vec.count()
+    parts = max(1, min(train.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION)))
+    train_vec = train_vec.repartition(parts).cache()
     val_vec = None
     if validation is not None:
         val_rows = label_column(validation).where(F.col("label").isNotNull())

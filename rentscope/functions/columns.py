@@ -11,8 +11,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -39,8 +37,12 @@ def percentage_error(actual: str | Column, predicted: str | Column) -> Column:
 
 
 def micros_since_epoch(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp (exact, no zone shift)."""
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), col(ts))
+    """Microseconds since 1970-01-01 of a zone-less timestamp, from its calendar fields (no zone involved)."""
+    ts = col(ts)
+    days = F.unix_date(F.to_date(ts)).cast("long")
+    seconds = F.extract(F.lit("SECOND"), ts)  # seconds with their fraction, decimal(8, 6)
+    return (days * F.lit(86_400_000_000) + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("long") * F.lit(60_000_000) + (seconds * F.lit(1_000_000)).cast("long"))
 
 
 def asc_key(c: str | Column) -> list[Column]:
@@ -106,3 +108,9 @@ def text_value(c: str | Column, dtype: str) -> Column:
         return F.when(c.isNull(), None).when(c == F.floor(c), F.floor(c).cast("string")) \
             .otherwise(c.cast("string"))
     return c.cast("string")
+
+
+def round_half_even(c: str | Column, digits: int = 0) -> Column:
+    """Round to ``digits`` decimals, halves to even, on the binary value (scale, round, unscale)."""
+    scale = float(10 ** digits)
+    return F.rint(col(c) * F.lit(scale)) / F.lit(scale)

@@ -229,8 +229,8 @@ def fit_corrections(train: DataFrame, validation: DataFrame | None = None, param
 
     ``early_stopping``: ``patience`` fits all rounds, applies the 30-round
     rule to the validation curve and keeps the trees up to the best round
-    (the ensemble truncated there is the model refitted with that many
-    rounds, so no second fit is needed); ``builtin``
+    (boosting builds each tree from the ones before it, so the first rounds
+    of the fit are the shorter model and no second fit is needed); ``builtin``
     uses MLlib's validation indicator (stops at the first round that fails
     to improve; cheaper); ``none`` keeps every round.
     """

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentscope.functions.columns import abs_gap, equal_width_bin, safe_ratio, text_value
+from rentscope.functions.columns import abs_gap, equal_width_bin, round_half_even, safe_ratio, text_value
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 
@@ -341,8 +341,8 @@ def daily_mean_ci(pairs: DataFrame, measures: dict[str, str] | None = None, ts:
 def area_shares(catalog: DataFrame) -> DataFrame:
     """Living and kitchen area as shares of total area, rounded to 2 decimals (half to even)."""
     return catalog.select("offer_id",
-                          F.bround(safe_ratio("living_area", "area_total"), 2).alias("living_share"),
-                          F.bround(safe_ratio("kitchen_area", "area_total"), 2).alias("kitchen_share"))
+                          round_half_even(safe_ratio("living_area", "area_total"), 2).alias("living_share"),
+                          round_half_even(safe_ratio("kitchen_area", "area_total"), 2).alias("kitchen_share"))
 
 
 def negative_prices(pairs: DataFrame) -> DataFrame:

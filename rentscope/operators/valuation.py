@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from rentscope.functions.columns import percentage_error
 
-TIE_BREAK = ("b_offer_id", "b_valid_from", "a_actual_dt")
+# Rows tied on the gaps go by comparable id, validity start and observation time; the prices
+# settle what is left, so the ranking never depends on row order.
+TIE_BREAK = ("b_offer_id", "b_valid_from", "a_actual_dt", "b_price", "a_price")
 GROUP_KEYS = ("a_offer_id", "a_price")
 
 
@@ -123,7 +125,8 @@ def sweep_top_k(pairs: DataFrame, ks: Sequence[int] = tuple(range(1, 21)), aggs:
     spark = pairs.sparkSession
     ks = sorted(set(int(k) for k in ks))
     k_max = ks[-1]
-    ranked = rank_comparables(pairs.select("a_offer_id", "a_price", value, *sort_by, *TIE_BREAK), sort_by, k_max)
+    needed = list(dict.fromkeys(["a_offer_id", "a_price", value, *sort_by, *TIE_BREAK]))
+    ranked = rank_comparables(pairs.select(*needed), sort_by, k_max)
     ranked = ranked.where(F.col("a_offer_id").isNotNull() & F.col("a_price").isNotNull())
     g = Window.partitionBy(*GROUP_KEYS).orderBy("rank")
     upto = g.rowsBetween(Window.unboundedPreceding, Window.currentRow)

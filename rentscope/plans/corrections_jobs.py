@@ -97,11 +97,12 @@ def encode_categories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_corrections(spark: SparkSession, root: str) -> DataFrame:
-    """The fitted ratio model summarised per tree: round, weight, depth and node count."""
+    """The fitted ratio model summarised per tree: round, weight, depth, node count and whether
+    early stopping keeps the tree."""
     model = fitted_model(spark, root)
-    rows = [(i + 1, float(w), int(t.depth), int(t.numNodes))
+    rows = [(i + 1, float(w), int(t.depth), int(t.numNodes), i < model.rounds)
             for i, (t, w) in enumerate(zip(model.model.trees, model.model.treeWeights))]
-    return spark.createDataFrame(rows, "round int, weight double, depth int, nodes int")
+    return spark.createDataFrame(rows, "round int, weight double, depth int, nodes int, kept boolean")
 
 
 def early_stopping(spark: SparkSession, root: str) -> DataFrame:

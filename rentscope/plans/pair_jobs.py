@@ -11,6 +11,7 @@ from rentscope.operators.imputation import fit_policy
 from rentscope.plans.output import CATALOG_VIEW, LOADED_VIEW, publish
 from rentscope.plans.pipeline import BASELINE, CORRECTIONS, pipeline_for
 from rentscope.plans.sql import CATALOG_PREFIX, LOADED_PAIRS_CTE
+from rentscope.schema import LOADED_COLUMNS
 
 CLEAN_BASELINE_VIEW = (
     "a_offer_id bigint, b_offer_id bigint, a_actual_dt timestamp_ntz, b_valid_from timestamp_ntz, "
@@ -198,10 +199,11 @@ SELECT rule, violations::BIGINT AS violations FROM (
 
 BUILD_CATALOG_SQL = CATALOG_PREFIX + "\nSELECT * FROM catalog"
 
-LATEST_VERSION_SQL = LOADED_PAIRS_CTE + """
+LATEST_VERSION_SQL = LOADED_PAIRS_CTE + f"""
 SELECT * EXCLUDE (rk) FROM (
   SELECT *, row_number() OVER (PARTITION BY b_offer_id ORDER BY b_valid_from DESC NULLS LAST,
-         a_offer_id ASC NULLS LAST, a_actual_dt ASC NULLS LAST, extract_month ASC NULLS LAST) AS rk
+         a_offer_id ASC NULLS LAST, a_actual_dt ASC NULLS LAST, extract_month ASC NULLS LAST,
+         {", ".join(c + " ASC NULLS FIRST" for c in LOADED_COLUMNS)}) AS rk
   FROM loaded WHERE b_offer_id IS NOT NULL
 ) WHERE rk = 1"""
 

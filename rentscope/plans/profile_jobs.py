@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.functions.columns import abs_gap, keyword_flag
+from rentscope.functions.columns import abs_gap, equal_width_bin, keyword_flag, round_half_even
 from rentscope.operators import drift as D
 from rentscope.operators import profiling as P
 from rentscope.plans.output import publish
@@ -141,7 +141,7 @@ def repair_quality_crosstab(spark: SparkSession, root: str) -> DataFrame:
     pairs = _pairs(spark, root)
     out = P.crosstab(pairs, [F.col("a_repair_class_id").alias("repair_class_id"),
                              F.col("a_quality_class_id").alias("quality_class_id"),
-                             F.bround("a_quality", 0).alias("quality_round")], "pairs")
+                             round_half_even("a_quality", 0).alias("quality_round")], "pairs")
     return publish(out, "repair_class_id double, quality_class_id double, quality_round double, pairs bigint")
 
 
@@ -153,7 +153,6 @@ def histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def histogram_2d(spark: SparkSession, root: str) -> DataFrame:
     """Flats per total-area bin and number of rooms."""
-    from rentscope.functions.columns import equal_width_bin
     cat = _catalog(spark, root)
     binned = cat.select(equal_width_bin("area_total", 0.0, 10.0, 30, 300.0).alias("area_bin"), "rooms") \
         .where(F.col("area_bin").isNotNull())

@@ -73,6 +73,7 @@ filled_catalog AS (
 gaps AS (
   SELECT l.a_offer_id, l.b_offer_id, l.a_actual_dt, l.b_valid_from, l.b_valid_to,
          coalesce(l.a_price, ca.price) AS a_price, coalesce(l.b_price, cb.price) AS b_price,
+         coalesce(l.a_area_total, ca.area_total) AS a_area_total, coalesce(l.b_area_total, cb.area_total) AS b_area_total,
          abs(coalesce(l.a_area_total, ca.area_total) - coalesce(l.b_area_total, cb.area_total)) AS area_total_diff,
          abs(coalesce(l.a_repair_class_id, ca.repair_class_id)
              - coalesce(l.b_repair_class_id, cb.repair_class_id)) AS repair_class_id_diff,
@@ -105,7 +106,8 @@ SPLIT_GAPS_CTE = """split_gaps AS (
   SELECT g.*, s.split FROM gaps g JOIN subject_split s USING (a_offer_id)
 )"""
 
-TIE_BREAK_SQL = "b_offer_id ASC NULLS LAST, b_valid_from ASC NULLS LAST, a_actual_dt ASC NULLS LAST"
+TIE_BREAK_SQL = ("b_offer_id ASC NULLS LAST, b_valid_from ASC NULLS LAST, a_actual_dt ASC NULLS LAST, "
+                 "b_price ASC NULLS LAST, a_price ASC NULLS LAST")
 
 PREPARED_PREFIX = ",\n".join([LOADED_PAIRS_CTE, CATALOG_CTE, GAPS_CTE, SPLIT_CTE, SPLIT_GAPS_CTE])
 CATALOG_PREFIX = ",\n".join([LOADED_PAIRS_CTE, CATALOG_CTE])

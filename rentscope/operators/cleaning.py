@@ -16,7 +16,7 @@ from rentscope.sources.config import ColumnPolicy, Flag
 # The gaps the valuation ranks comparables by.
 GAP_ATTRIBUTES = ["price", "area_total", "repair_class_id", "quality_class_id", "quality"]
 
-# Caps the analysis suggested for obviously mistyped listings.
+# Suggested caps that drop obviously mistyped listings: prices, price gap, rooms, ceiling height.
 SUGGESTED_CAPS = {
     "max_subject_price": 172500.0,
     "max_comparable_price": 232000.0,

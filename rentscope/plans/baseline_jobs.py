@@ -142,7 +142,7 @@ def worst_matched_subjects(spark: SparkSession, root: str) -> DataFrame:
     return publish(top, "a_offer_id bigint, min_area_gap double")
 
 
-# Baseline variants the analysis compared: (name, sort keys, k, aggregate, area tolerance).
+# Baseline variants compared on the test split: (name, sort keys, k, aggregate, area tolerance).
 BASELINE_VARIANTS = [
     ("area_k3_mean", [AREA_GAP], 3, "mean", None),
     ("repair_area_k3_mean", ["repair_class_id_diff", AREA_GAP], 3, "mean", None),
@@ -154,7 +154,7 @@ BASELINE_VARIANTS = [
 
 
 def compare_baseline_variants(spark: SparkSession, root: str) -> DataFrame:
-    """Test MAPE of the baseline variants: sort keys, number of comparables, aggregate, tolerance."""
+    """Test MAPE of baseline variants: sort keys, number of comparables, aggregate, tolerance."""
     test = _test(spark, root)
     out = None
     for name, sort_by, k, agg, tol in BASELINE_VARIANTS:

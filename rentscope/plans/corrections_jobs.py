@@ -23,7 +23,7 @@ from rentscope.session import new_work_dir
 
 _MODELS: dict[tuple, M.CorrectionModel] = {}
 
-# The reduced model input of the final experiments: 20 attributes per role.
+# The reduced model input: ids, prices and 20 attributes per role.
 REDUCED_ATTRIBUTES = ["n_photos", "source", "house_guid", "floor", "rooms", "quality", "balconies", "loggias",
                       "area_total", "living_area", "kitchen_area", "built_year_fillna_sim_low", "elevators_count",
                       "floors_fillna_own", "wall_material_fillna_sim_low", "ceiling_height_fillna_own",
@@ -163,7 +163,7 @@ def tune_corrections(spark: SparkSession, root: str) -> DataFrame:
                    "colsample_bylevel double, min_data_in_leaf int, mape double, best boolean")
 
 
-# Variants of the corrected valuation the analysis compared.
+# Variants of the corrected valuation: feature subsets, k and training-only caps.
 CORRECTED_VARIANTS = [
     ("all_features_k8", None, None, 8),
     ("all_features_k12", None, None, 12),

@@ -11,6 +11,7 @@ from rentscope.operators import profiling as P
 from rentscope.plans.output import publish
 from rentscope.plans.pipeline import BASELINE, pipeline_for
 from rentscope.plans.sql import CATALOG_PREFIX, LOADED_PAIRS_CTE
+from rentscope.schema import LOADED_PAIR_SCHEMA
 
 FENCES_VIEW = "measure string, q1 double, q3 double, lower_fence double, upper_fence double, outliers bigint"
 PROFILE_VIEW = "column string, nulls bigint, pct double"
@@ -367,3 +368,20 @@ ORACLE_SQL = {
     "daily_mean_ci": DAILY_MEAN_CI_SQL,
     "area_shares": AREA_SHARES_SQL,
 }
+
+
+def _profile_sql() -> tuple[str, str]:
+    fields = LOADED_PAIR_SCHEMA.fields
+    nulls = " UNION ALL ".join(
+        f"SELECT '{f.name}' AS column, count(*) FILTER (WHERE {f.name} IS NULL) AS nulls, count(*) AS n FROM loaded"
+        for f in fields)
+    present = " UNION ALL ".join(
+        f"SELECT '{f.name}' AS column, '{f.dataType.simpleString()}' AS type, count({f.name}) AS non_null, "
+        f"count(*) AS rows FROM loaded" for f in fields)
+    return (LOADED_PAIRS_CTE + f'\nSELECT "column", nulls, 100.0 * nulls / n AS pct FROM ({nulls}) WHERE nulls > 0',
+            LOADED_PAIRS_CTE + f"\n{present}")
+
+
+NULL_PROFILE_SQL, COLUMN_PROFILE_SQL = _profile_sql()
+ORACLE_SQL["null_profile"] = NULL_PROFILE_SQL
+ORACLE_SQL["column_profile"] = COLUMN_PROFILE_SQL

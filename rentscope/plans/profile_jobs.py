@@ -10,7 +10,7 @@ from rentscope.operators import drift as D
 from rentscope.operators import profiling as P
 from rentscope.plans.output import publish
 from rentscope.plans.pipeline import BASELINE, pipeline_for
-from rentscope.plans.sql import CATALOG_PREFIX, LOADED_PAIRS_CTE
+from rentscope.plans.sql import CATALOG_PREFIX, LOADED_PAIRS_CTE, PREPARED_PREFIX
 from rentscope.schema import LOADED_PAIR_SCHEMA
 
 FENCES_VIEW = "measure string, q1 double, q3 double, lower_fence double, upper_fence double, outliers bigint"
@@ -385,3 +385,39 @@ def _profile_sql() -> tuple[str, str]:
 NULL_PROFILE_SQL, COLUMN_PROFILE_SQL = _profile_sql()
 ORACLE_SQL["null_profile"] = NULL_PROFILE_SQL
 ORACLE_SQL["column_profile"] = COLUMN_PROFILE_SQL
+
+
+def _psi_screen_sql() -> str:
+    edges = [i * 0.1 for i in range(1, 10)]
+    bin_expr = " + ".join(f"CAST(value >= {e!r} AS INTEGER)" for e in edges)
+    samples = " UNION ALL ".join(
+        f"SELECT '{f}' AS feature, split, CAST({f} AS DOUBLE) AS value FROM split_gaps "
+        f"WHERE split IN ('train', 'test')" for f in PSI_FEATURES)
+    return PREPARED_PREFIX + f""",
+samples AS ({samples}),
+binned AS (
+  SELECT feature, split, CASE WHEN value >= 0 AND value <= 1 THEN 1 + {bin_expr} END AS bin FROM samples
+),
+totals AS (SELECT feature, split, count(*) AS total FROM binned GROUP BY feature, split),
+bins AS (SELECT range::INTEGER AS bin FROM range(1, 11)),
+features AS (SELECT DISTINCT feature FROM totals),
+counts AS (
+  SELECT f.feature, b.bin,
+         (SELECT count(*) FROM binned x WHERE x.feature = f.feature AND x.bin = b.bin AND x.split = 'train') AS e,
+         (SELECT count(*) FROM binned x WHERE x.feature = f.feature AND x.bin = b.bin AND x.split = 'test') AS a
+  FROM features f, bins b
+),
+shares AS (
+  SELECT c.feature,
+         (CASE WHEN c.e = 0 THEN 0.0001 ELSE c.e END) / te.total AS es,
+         (CASE WHEN c.a = 0 THEN 0.0001 ELSE c.a END) / ta.total AS as_
+  FROM counts c
+  JOIN totals te ON te.feature = c.feature AND te.split = 'train'
+  JOIN totals ta ON ta.feature = c.feature AND ta.split = 'test'
+)
+SELECT feature, sum((as_ - es) * ln(as_ / es)) AS psi, sum((as_ - es) * ln(as_ / es)) < 0.2 AS stable
+FROM shares GROUP BY feature"""
+
+
+PSI_FEATURE_SCREEN_SQL = _psi_screen_sql()
+ORACLE_SQL["psi_feature_screen"] = PSI_FEATURE_SCREEN_SQL

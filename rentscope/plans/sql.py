@@ -65,7 +65,7 @@ GAPS_CTE = """class_means AS (
   SELECT avg(repair_class_id) AS repair_mean, avg(quality_class_id) AS quality_mean FROM catalog
 ),
 filled_catalog AS (
-  SELECT c.offer_id, c.price, c.area_total,
+  SELECT c.offer_id, c.price, c.area_total, c.n_photos, c.source, c.floor, c.rooms,
          coalesce(c.repair_class_id, m.repair_mean) AS repair_class_id,
          coalesce(c.quality_class_id, m.quality_mean) AS quality_class_id
   FROM catalog c, class_means m
@@ -74,6 +74,8 @@ gaps AS (
   SELECT l.a_offer_id, l.b_offer_id, l.a_actual_dt, l.b_valid_from, l.b_valid_to,
          coalesce(l.a_price, ca.price) AS a_price, coalesce(l.b_price, cb.price) AS b_price,
          coalesce(l.a_area_total, ca.area_total) AS a_area_total, coalesce(l.b_area_total, cb.area_total) AS b_area_total,
+         coalesce(l.a_n_photos, ca.n_photos) AS a_n_photos, coalesce(l.a_source, ca.source) AS a_source,
+         coalesce(l.a_floor, ca.floor) AS a_floor, coalesce(l.a_rooms, ca.rooms) AS a_rooms,
          abs(coalesce(l.a_area_total, ca.area_total) - coalesce(l.b_area_total, cb.area_total)) AS area_total_diff,
          abs(coalesce(l.a_repair_class_id, ca.repair_class_id)
              - coalesce(l.b_repair_class_id, cb.repair_class_id)) AS repair_class_id_diff,

@@ -34,11 +34,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with credentials in their texts masked and ``n_chars`` counted anew where texts changed."""
-    masked = docs.withColumn("spans", secret_spans(F.col("text")))
-    changed = F.size("spans") > 0
-    text = mask_spans(F.col("text"), F.col("spans"))
-    return masked.select(*[text.alias(c) if c == "text" else F.when(changed, F.length(text)).otherwise(F.col(c)).cast(kind).alias(c) if c == "n_chars"
-                           else F.col(c) for c, kind in docs.dtypes])
+    spans = secret_spans(F.col("text"))
+    masked = docs.select("*", F.struct(F.size(spans) > 0, mask_spans(F.col("text"), spans)).alias("masked"))
+    new = {"text": F.col("masked.col2"), "n_chars": F.when(F.col("masked.col1"), F.length("masked.col2")).otherwise(F.col("n_chars"))}
+    return masked.select(*[new[c].cast(kind).alias(c) if c in new else F.col(c) for c, kind in docs.dtypes])
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from rentscope.llm.word_hashes import WordHasher
 PAIR_WORDS = 65_536
 
 #: Most words and pairs that every task holds.
-SHARED_WORDS, SHARED_PAIRS = 1 << 20, 1 << 21
+SHARED_WORDS, SHARED_PAIRS = 1 << 19, 1 << 20
 
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
@@ -190,7 +191,7 @@ def fit_backoff(docs: DataFrame) -> BackoffModel:
     likelihood = _discounted(kept, F.col("n")) * F.lit((1 - unknown) / max(weighed, 1e-9))
     base = F.log10((F.col("n") + 1) / F.lit(float(n_all + distinct + 1)))
     band = _shared_from(words, SHARED_WORDS)
-    known = words.where(_band() >= band).select("key", "n", base.alias("base"), F.log10(likelihood).alias("score")).toPandas()
+    known = words.where(_band() >= band).select("key", "n", base.alias("base"), F.log10(likelihood).alias("score")).toArrow().to_pandas()
     order = np.lexsort((known["key"], -known["n"]))
     rank = np.empty(len(known) + 1, np.int64)
     rank[order], rank[-1] = np.arange(len(known)), PAIR_WORDS
@@ -208,21 +209,20 @@ def fit_backoff(docs: DataFrame) -> BackoffModel:
     pairs = stored(total(docs.select("text").mapInPandas(count_pairs, "key long, n long")), "language-model")
     kept = discounts(pairs)
     head = known.iloc[order[:PAIR_WORDS]]
-    singles = spark.createDataFrame(pd.DataFrame({"word": np.arange(len(head)), "of": head["n"].to_numpy(), "score": head["score"].to_numpy()}),
-                                    "word long, of long, score double")
+    singles = spark.createDataFrame(pa.table({"word": np.arange(len(head)), "of": head["n"].to_numpy(), "score": head["score"].to_numpy()}))
     second, first = (F.col("key") % PAIR_WORDS).alias("word"), F.floor(F.col("key") / PAIR_WORDS).alias("first")
     counted = pairs.select("key", "n", _discounted(kept, F.col("n")).alias("kept"), first, second).join(F.broadcast(singles.drop("of")), "word")
     after = counted.groupBy("first").agg(F.sum("kept").alias("kept"), F.sum(F.pow(F.lit(10.0), "score")).alias("seen"))
     # A word whose followers lose nothing by the discounts counts once more, so that something is left for others.
     of = F.when(F.col("of") - F.col("kept") > 1e-6, F.col("of")).otherwise(F.col("kept") + 1)
     weights = singles.join(after, singles["word"] == after["first"]).select(
-        "first", of.alias("of"), F.log10((1 - F.col("kept") / of) / (1 - F.col("seen"))).alias("weight")).toPandas()
+        "first", of.alias("of"), F.log10((1 - F.col("kept") / of) / (1 - F.col("seen"))).alias("weight")).toArrow().to_pandas()
     shared.weight[weights["first"]] = weights["weight"]
-    weighted = F.broadcast(spark.createDataFrame(weights, "first long, of double, weight double"))
+    weighted = F.broadcast(spark.createDataFrame(pa.Table.from_pandas(weights)))
     gains = counted.join(weighted, "first") \
         .select("key", "n", (F.log10(F.col("kept") / F.col("of")) - F.col("weight") - F.col("score")).alias("gain"))
     pair_band = _shared_from(pairs, SHARED_PAIRS)
-    top = gains.where(_band() >= pair_band).select("key", "gain").toPandas().sort_values("key")
+    top = gains.where(_band() >= pair_band).select("key", "gain").toArrow().to_pandas().sort_values("key")
     shared.pairs, shared.gain = top["key"].to_numpy(), top["gain"].to_numpy()
     rest = gains.where(_band() < pair_band).select("key", F.lit(0).alias("known"), F.lit(0.0).alias("base_gain"), "gain")
     rare = words.where(_band() < band).select(

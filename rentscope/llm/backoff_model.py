@@ -36,7 +36,7 @@ SHARED_WORDS, SHARED_PAIRS = 1 << 19, 1 << 20
 DISCOUNTED = 5
 
 #: Counts gathered in a task before they are passed on.
-GATHERED = 4_000_000
+GATHERED = 2_000_000
 
 END = np.uint64(0xE0D)
 

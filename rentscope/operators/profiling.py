@@ -76,26 +76,23 @@ def _count_outliers(freq: DataFrame, fences: DataFrame, by: str, value: str) ->
         by, "q1", "q3", "lower_fence", "upper_fence", F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))
 
 
-def approx_iqr_fences(values: DataFrame, by: str = "measure", value: str = "value",
-                      accuracy: int = 100_000, exact_below: int = 100_000) -> DataFrame:
+def approx_iqr_fences(values: DataFrame, by: str = "measure", value: str = "value", accuracy: int = 100_000) -> DataFrame:
     """Fences from approximate quartiles (rank error ``1/accuracy``), for very large columns.
 
-    A measure with fewer than ``exact_below`` values is cheap to do exactly,
-    and an element-valued approximation cannot bracket an interpolated
-    quartile for very small counts, so those measures use exact quartiles.
+    A quartile lies between two neighbouring ranks; both are approximated and interpolated as for exact quartiles.
     """
-    freq = value_frequencies(values, by, value)
-    sizes = {r[by]: r["n"] for r in freq.groupBy(by).agg(F.sum("n").alias("n")).collect()}
-    small = [m for m, n in sizes.items() if n < exact_below]
-    exact = freq.where(F.col(by).isin(small)).groupBy(by).agg(
-        F.percentile(value, F.array(F.lit(0.25), F.lit(0.75)), F.col("n")).alias("q"))
-    approx = values.where(~F.col(by).isin(small)).groupBy(by).agg(
-        F.percentile_approx(value, F.array(F.lit(0.25), F.lit(0.75)), accuracy).alias("q"))
-    q = exact.unionByName(approx).select(by, F.col("q")[0].cast("double").alias("q1"),
-                                         F.col("q")[1].cast("double").alias("q3"))
+    sizes = [(r[by], r["n"]) for r in values.groupBy(by).agg(F.count(value).alias("n")).collect()]
+    places = [[share * max(n - 1, 0) for share in (0.25, 0.75)] for _, n in sizes]
+    near = [F.percentile_approx(F.when(F.col(by) == measure, F.col(value).cast("double")),
+                                [min(1.0, (int(p) + step + 0.5) / max(n, 1)) for p in own for step in (0, 1)], accuracy)
+            for (measure, n), own in zip(sizes, places)]
+    found = values.agg(*near).first() if near else []
+    rows = [(measure, *[q[2 * i] + (p - int(p)) * (q[2 * i + 1] - q[2 * i]) if q else None for i, p in enumerate(own)])
+            for (measure, _), own, q in zip(sizes, places, found)]
     lower, upper = _fences(F.col("q1"), F.col("q3"))
-    fences = q.select(by, "q1", "q3", lower.alias("lower_fence"), upper.alias("upper_fence"))
-    return _count_outliers(freq, fences, by, value)
+    fences = values.sparkSession.createDataFrame(rows, f"{by} string, q1 double, q3 double") \
+        .select(by, "q1", "q3", lower.alias("lower_fence"), upper.alias("upper_fence"))
+    return _count_outliers(value_frequencies(values, by, value), fences, by, value)
 
 
 def outside_fences(df: DataFrame, value: Column, fences_row) -> Column:

@@ -126,7 +126,7 @@ def score_corrections(spark: SparkSession, root: str) -> DataFrame:
 def corrected_valuation(spark: SparkSession, root: str) -> DataFrame:
     """The corrected valuation end to end: eight least-corrected test comparables per flat.
 
-    Writes the importance table and the test predictions under the shared
+    Writes the importance table, the test predictions and their MAPE under the shared
     folder (the model is saved with its feature list when fitted).
     """
     model = fitted_model(spark, root)
@@ -136,6 +136,7 @@ def corrected_valuation(spark: SparkSession, root: str) -> DataFrame:
     preds = M.least_corrected_value(scored, 8)
     preds.write.mode("overwrite").parquet(f"{out_dir}/test_predictions")
     result = spark.read.parquet(f"{out_dir}/test_predictions")
+    V.mape(result).write.parquet(f"{out_dir}/test_mape")
     return publish(result, "a_offer_id bigint, a_price double, target_price double, mean_correction_coeff double")
 
 
@@ -144,6 +145,17 @@ def corrected_test_mape(spark: SparkSession, root: str) -> DataFrame:
     return V.mape(corrected_valuation(spark, root))
 
 
+def subject_mape_by_split_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """MAPE of the corrected valuation in each split, with the model fitted on train only."""
+    splits = _splits(spark, root).where("a_price is not null")
+    scored = None
+    for split in ["train", "validation", "test"]:
+        preds = M.least_corrected_value(fitted_model(spark, root).score(_part(splits, split)), 8)
+        row = V.mape(preds).select(F.lit(split).alias("split"), "mape", "subjects", "skipped")
+        scored = row if scored is None else scored.unionByName(row)
+    return scored
+
+
 def random_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Subjects assigned at random (seed 42) to train, validation and test, about 80/10/10."""
     return publish(holdout(pipeline_for(spark, root).clean(CORRECTIONS), seed=42), "a_offer_id bigint, split string")
@@ -180,6 +192,6 @@ def compare_corrected_variants(spark: SparkSession, root: str) -> DataFrame:
         model = fitted_model(spark, root, subset=subset, train_caps=caps)
         preds = M.least_corrected_value(model.score(test), k)
         scored = V.mape(preds.withColumn("variant", F.lit(name)), by=["variant"]) \
-            .withColumn("k", F.lit(k)).withColumn("rounds", F.lit(len(model.model.trees)))
+            .withColumn("k", F.lit(k)).withColumn("rounds", F.lit(model.rounds))
         out = scored if out is None else out.unionByName(scored)
     return out.select("variant", "k", "rounds", "mape", "subjects")

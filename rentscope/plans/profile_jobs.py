@@ -94,8 +94,8 @@ def subjects_before_after_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct subjects before and after dropping outlier price gaps."""
     pairs = _pairs(spark, root)
     keep = abs_gap("a_price", "b_price").isNull() | ~_gap_outside(spark, root)
-    return pairs.agg(F.count_distinct("a_offer_id").alias("subjects_before"),
-                     F.count_distinct(F.when(keep, F.col("a_offer_id"))).alias("subjects_after"))
+    return pairs.groupBy("a_offer_id").agg(F.max(keep).alias("kept")).agg(
+        F.count("a_offer_id").alias("subjects_before"), F.count(F.when(F.col("kept"), F.col("a_offer_id"))).alias("subjects_after"))
 
 
 def outlier_mean_gap(spark: SparkSession, root: str) -> DataFrame:

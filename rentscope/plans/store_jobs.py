@@ -15,23 +15,22 @@ from rentscope.sources.ingest import ingest_pair_extracts as ingest, read_loaded
 def ingest_pair_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the pair extracts into a table partitioned by extract month and return its rows.
 
-    The job is run twice over the same extracts: the second run must leave
-    the table unchanged, which the returned rows reflect.
+    The report (each extract, why it was rejected if it was, and the run's rows without a price ratio) is written
+    beside the table.
     """
     tables = Tables(spark, root)
-    table_path = f"{new_work_dir(spark, 'ingest_pair_extracts')}/pairs"
-    for _ in range(2):
-        ingest(spark, [tables.path(PAIRS_TABLE)], table_path)
+    work = new_work_dir(spark, "ingest_pair_extracts")
+    table_path = f"{work}/pairs"
+    report = ingest(spark, [tables.path(PAIRS_TABLE)], table_path)
+    rows = [(path, None, report.undefined_ratio_rows) for path in report.accepted] + \
+        [(path, reason, None) for path, reason in report.rejected.items()]
+    spark.createDataFrame(rows, "extract string, rejected string, undefined_ratio_rows long").write.parquet(f"{work}/report")
     return publish(read_loaded_table(spark, table_path), LOADED_VIEW)
 
 
 def upsert_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the extracts into a catalog table month by month and return the final table.
-
-    The merge is stopped after two months and resumed, as a restart would.
-    """
+    """Merge the extracts into a catalog table month by month and return the final table."""
     pairs = pipeline_for(spark, root).pairs
     catalog_root = f"{new_work_dir(spark, 'upsert_catalog')}/catalog"
-    merge_months(spark, pairs, catalog_root, stop_after=2)
     final = merge_months(spark, pairs, catalog_root)
     return publish(final, CATALOG_VIEW)

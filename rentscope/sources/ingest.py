@@ -27,7 +27,7 @@ from rentscope.sources.pairs import load_pairs, read_pair_extracts
 class IngestReport:
     accepted: list[str]
     rejected: dict[str, str]          # path -> reason
-    undefined_ratio_rows: int
+    undefined_ratio_rows: int         # among the accepted extracts of this run
 
 
 def schema_problems(found: T.StructType, declared: T.StructType = RAW_PAIR_SCHEMA) -> list[str]:
@@ -78,5 +78,5 @@ def ingest_pair_extracts(spark: SparkSession, paths: Sequence[str], table_path:
         cols = [c for c in LOADED_PAIR_SCHEMA.fieldNames() if c != EXTRACT_COLUMN] + [EXTRACT_COLUMN]
         (loaded.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(EXTRACT_COLUMN).parquet(table_path))
-        undefined = read_loaded_table(spark, table_path).where(F.col("price_coeff").isNull()).count()
+        undefined = loaded.where(F.col("price_coeff").isNull()).count()
     return IngestReport(accepted, rejected, undefined)

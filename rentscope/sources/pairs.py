@@ -11,20 +11,41 @@ from pyspark.sql import types as T
 from rentscope.functions.columns import nan_to_null, safe_ratio
 from rentscope.schema import LOADED_COLUMNS, PRICE_RATIO, RAW_PAIR_SCHEMA
 
+#: How CSV extracts write times.
+CSV_TIME = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+DAMAGED = "_damaged_line"
+
 
 def read_pair_extracts(spark: SparkSession, paths: str | Sequence[str], fmt: str = "parquet",
                        schema: T.StructType = RAW_PAIR_SCHEMA) -> DataFrame:
-    """Read extracts with the declared schema (never inferred).
-
-    ``fmt`` is ``parquet`` or ``csv``; CSV files carry a header row and use
-    double quotes for text holding commas.
-    """
+    """Read extracts with the declared schema (never inferred); ``fmt`` is ``parquet`` or ``csv``."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("escape", '"').option("multiLine", "true") \
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-    return reader.format(fmt).load(paths)
+        return read_csv_extracts(spark, paths, schema)[0]
+    return spark.read.schema(schema).format(fmt).load(paths)
+
+
+def read_csv_extracts(spark: SparkSession, paths: Sequence[str],
+                      schema: T.StructType = RAW_PAIR_SCHEMA) -> tuple[DataFrame, DataFrame]:
+    """The rows of CSV extracts, and their damaged lines (``file``, ``fields`` that could be read, ``line``).
+
+    Columns are matched by header name, so each extract may order them its own way; one that an extract lacks is
+    null in its rows.  The files of one extract share a header.  Text may hold commas, line breaks and doubled
+    quotes, which is why a file is read by one task: large extracts should come as several files.
+    """
+    declared = {f.name: f.dataType for f in schema.fields}
+    options = {"header": "true", "escape": '"', "multiLine": "true", "timestampNTZFormat": CSV_TIME,
+               "columnNameOfCorruptRecord": DAMAGED, "columnPruning": "false"}
+    rows, damaged = [], []
+    for path in paths:
+        header = spark.read.options(**options).csv(path).columns
+        own = T.StructType([T.StructField(c, declared.get(c, T.StringType())) for c in header])
+        whole = spark.read.options(**options, mode="DROPMALFORMED").schema(own).csv(path)
+        rows.append(whole.select(*[F.col(c) if c in header else F.lit(None).cast(kind).alias(c) for c, kind in declared.items()]))
+        lines = spark.read.options(**options).schema(T.StructType([*own.fields, T.StructField(DAMAGED, T.StringType())])).csv(path)
+        fields = sum(F.col(c).isNotNull().cast("int") for c in header)
+        damaged.append(lines.where(F.col(DAMAGED).isNotNull()).select(F.input_file_name().alias("file"), fields.alias("fields"), F.col(DAMAGED).alias("line")))
+    return union_batches(rows), union_batches(damaged)
 
 
 def union_batches(frames: Sequence[DataFrame]) -> DataFrame:

@@ -170,7 +170,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list
     ``SAMPLE_CHARS`` characters, drawn and ordered by a hash of the id."""
     known = labels.where("quality is not null").select("doc_id", "quality")
     texts = docs.where("text is not null").select("doc_id", "text")
-    rows, chars = texts.join(known, "doc_id", "left_semi").agg(F.count("*"), F.sum(F.length("text"))).first()
+    # Only lengths are joined here, so that no text crosses the network.
+    lengths = texts.select("doc_id", F.length("text").alias("chars"))
+    rows, chars = lengths.join(known, "doc_id", "left_semi").agg(F.count("*"), F.sum("chars")).first()
     share = min(1.0, SAMPLE_ROWS / max(1, rows), SAMPLE_CHARS / max(1, chars or 0))
     drawn = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30))
     # The share bounds the rows; of an id's texts one counts.

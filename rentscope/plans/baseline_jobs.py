@@ -67,8 +67,11 @@ def _split_predictions(split_pairs: DataFrame, k: int = 3) -> DataFrame:
 
 def baseline_mape(spark: SparkSession, root: str) -> DataFrame:
     """MAPE of the three-closest-by-area valuation in each split."""
-    preds = _split_predictions(_split_view(spark, root))
-    scores = V.mape(preds, by=["split"])
+    return _mape_by_split(spark, _split_view(spark, root))
+
+
+def _mape_by_split(spark: SparkSession, split_pairs: DataFrame) -> DataFrame:
+    scores = V.mape(_split_predictions(split_pairs), by=["split"])
     names = spark.createDataFrame([(s,) for s in SPLITS], "split string")
     out = names.join(scores, "split", "left").select(
         "split", "mape", F.coalesce("subjects", F.lit(0)).alias("subjects"),
@@ -81,9 +84,8 @@ def baseline_valuation(spark: SparkSession, root: str) -> DataFrame:
 
     Load, clean under the baseline policy, add gaps, split by time, value
     test flats from their three closest comparables and score.  The cleaned
-    pairs (with their split) and the test predictions are written as
-    Parquet tables under the session's shared folder; per-split MAPE is
-    available from :func:`baseline_mape`.
+    pairs (with their split), the test predictions and the MAPE of each split
+    are written as Parquet tables under the session's shared folder.
     """
     out_dir = new_work_dir(spark, "baseline_valuation")
     split_pairs = _split_view(spark, root)
@@ -93,6 +95,7 @@ def baseline_valuation(spark: SparkSession, root: str) -> DataFrame:
     preds = V.baseline_predict(test, "mean", k=3, sort_by=[AREA_GAP])
     preds = preds.withColumn("ape", percentage_error("a_price", "target_price"))
     preds.write.mode("overwrite").parquet(f"{out_dir}/test_predictions")
+    _mape_by_split(spark, written).write.parquet(f"{out_dir}/mape")
     result = spark.read.parquet(f"{out_dir}/test_predictions")
     return publish(result, PREDICTION_VIEW + ", ape double")
 
@@ -170,8 +173,15 @@ def split_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chronological_split(spark: SparkSession, root: str) -> DataFrame:
-    """Prepared pairs with the chronological 80/10/10 split of their subject."""
-    return publish(_split_view(spark, root),
+    """Prepared pairs with the chronological 80/10/10 split of their subject.
+
+    Writes the three splits as partitions of one table, and their sizes beside it.
+    """
+    out_dir = new_work_dir(spark, "chronological_split")
+    _split_view(spark, root).write.partitionBy("split").parquet(f"{out_dir}/pairs")
+    written = spark.read.parquet(f"{out_dir}/pairs")
+    split_size_report(written).write.parquet(f"{out_dir}/sizes")
+    return publish(written,
                    "a_offer_id bigint, b_offer_id bigint, a_actual_dt timestamp_ntz, b_valid_from timestamp_ntz, "
                    "b_valid_to timestamp_ntz, a_price double, b_price double, price_diff double, split string")
 

@@ -11,13 +11,14 @@ since MLlib trees take no missing values.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 import numpy as np
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions.columns import safe_ratio
@@ -36,7 +37,6 @@ DEFAULT_PARAMS = {"iterations": 100, "learning_rate": 0.1, "depth": 6, "subsampl
                   "colsample_bylevel": 1.0, "min_data_in_leaf": 1}
 SEED = 42
 PATIENCE = 30
-ROWS_PER_PARTITION = 50_000
 
 
 def label_column(df: DataFrame) -> DataFrame:
@@ -119,7 +119,8 @@ def fit_category_encoding(train: DataFrame, columns: list[str], label: str = "la
     else:
         stats = train.sparkSession.createDataFrame(
             [], "column string, value string, fold int, s double, n bigint")
-    return CategoryEncoding(columns, stats.cache(), prior, smoothing, folds)
+    checkpoint_root(train.sparkSession)
+    return CategoryEncoding(columns, stats.checkpoint(), prior, smoothing, folds)
 
 
 # ------------------------------------------------------------------ model
@@ -135,15 +136,58 @@ def numeric_features(features: list[str], text: list[str], fill: dict[str, float
 
 
 @dataclass
-class CorrectionModel:
-    """A fitted ratio model with everything needed to score new pairs the same way."""
+class PairFeatures:
+    """How pairs become feature vectors, as learned from the training pairs."""
 
     features: list[str]
-    text_features: list[str]
     encoding: CategoryEncoding
     fill_values: dict[str, float]
+
+    def prepare(self, df: DataFrame, out_of_fold: bool = False) -> DataFrame:
+        """``df`` plus the assembled ``features`` vector; the input columns are untouched."""
+        encoded = self.encoding.transform(df, out_of_fold=out_of_fold)
+        with_x = encoded.withColumns(numeric_features(self.features, self.encoding.columns, self.fill_values))
+        assembler = VectorAssembler(inputCols=[f"_x{i}" for i in range(len(self.features))], outputCol="features")
+        return assembler.transform(with_x).select(*df.columns, "features")
+
+
+def fit_features(train: DataFrame, subset: list[str] | None = None) -> PairFeatures:
+    """Encodings and fill values from the training pairs with defined labels."""
+    rows = label_column(train).where(F.col("label").isNotNull())
+    features = feature_columns(train, subset)
+    types = dict(train.dtypes)
+    text = [c for c in features if types[c] == "string"]
+    encoding = fit_category_encoding(rows, text)
+    raw = numeric_features(features, text, {})
+    mins = encoding.transform(rows, out_of_fold=True).agg(*[F.min(x).alias(name) for name, x in raw.items()]).first()
+    fill = {c: (float(mins[f"_x{i}"]) - 1.0 if mins[f"_x{i}"] is not None else -1.0) for i, c in enumerate(features)}
+    return PairFeatures(features, encoding, fill)
+
+
+def labelled_vectors(inputs: PairFeatures, pairs: DataFrame, out_of_fold: bool = False) -> DataFrame:
+    """``(features, label)`` of the pairs with a defined label, cached in partitions that Spark sizes by their bytes."""
+    rows = label_column(pairs).where(F.col("label").isNotNull())
+    return inputs.prepare(rows, out_of_fold).select("features", "label").hint("rebalance").cache()
+
+
+def first_trees(model: GBTRegressionModel, n: int) -> GBTRegressionModel:
+    """The model of the first ``n`` trees: boosting builds each tree from those before it, so this is the shorter fit."""
+    if n >= model.getNumTrees:
+        return model
+    gateway = SparkSession.active().sparkContext._gateway
+    regression, whole = gateway.jvm.org.apache.spark.ml.regression, model._java_obj
+    trees, weights = gateway.new_array(regression.DecisionTreeRegressionModel, n), gateway.new_array(gateway.jvm.double, n)
+    all_trees, all_weights = whole.trees(), whole.treeWeights()
+    for i in range(n):
+        trees[i], weights[i] = all_trees[i], all_weights[i]
+    return GBTRegressionModel(regression.GBTRegressionModel(whole.uid(), trees, weights))
+
+
+@dataclass
+class CorrectionModel(PairFeatures):
+    """A fitted ratio model with everything needed to score new pairs the same way."""
+
     model: GBTRegressionModel
-    assembler: VectorAssembler
     params: dict
     curve: list[float] = field(default_factory=list)   # validation MAE per round of the full fit
     best_round: int | None = None
@@ -154,33 +198,25 @@ class CorrectionModel:
         """Trees in use: the best round under early stopping, else every tree."""
         return self.best_round or self.model.getNumTrees
 
-    def _predict(self, prepared: DataFrame) -> DataFrame:
-        """Add ``prediction`` from the first ``rounds`` trees (their weighted sum, as the ensemble does)."""
-        if self.rounds >= self.model.getNumTrees:
-            return self.model.transform(prepared)
-        out = prepared
-        trees = self.model.trees[: self.rounds]
-        weights = self.model.treeWeights[: self.rounds]
-        for i, tree in enumerate(trees):
-            out = tree.setPredictionCol(f"_tree{i}").transform(out)
-        total = F.lit(0.0)
-        for i, w in enumerate(weights):
-            total = total + F.lit(float(w)) * F.col(f"_tree{i}")
-        return out.withColumn("prediction", total).drop(*[f"_tree{i}" for i in range(len(trees))])
-
-    def prepare(self, df: DataFrame, out_of_fold: bool = False) -> DataFrame:
-        """``df`` plus the assembled ``features`` vector; the input columns are untouched."""
-        encoded = self.encoding.transform(df, out_of_fold=out_of_fold)
-        with_x = encoded.withColumns(numeric_features(self.features, self.encoding.columns, self.fill_values))
-        return self.assembler.transform(with_x).select(*df.columns, "features")
-
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``correction_coeff`` (the predicted ratio) and ``price_corrected``; the input is unchanged."""
-        keep = pairs.columns
-        scored = self._predict(self.prepare(pairs))
+        return self.score_prepared(self.prepare(pairs)).select(*pairs.columns, "correction_coeff", "price_corrected")
+
+    def score_prepared(self, prepared: DataFrame) -> DataFrame:
+        """As :meth:`score`, for pairs that :meth:`prepare` gave their vectors."""
+        scored = first_trees(self.model, self.rounds).transform(prepared)
         return (scored.withColumnRenamed("prediction", "correction_coeff")
-                .withColumn("price_corrected", F.col("correction_coeff") * F.col("b_price"))
-                .select(*keep, "correction_coeff", "price_corrected"))
+                .withColumn("price_corrected", F.col("correction_coeff") * F.col("b_price")))
+
+    def save(self, folder: str) -> None:
+        """Write trees, encodings and settings under ``folder``, for :func:`load_corrections`."""
+        enc = self.encoding
+        about = {"features": self.features, "fill_values": self.fill_values, "params": self.params, "curve": self.curve,
+                 "best_round": self.best_round, "last_round": self.last_round,
+                 "encoding": {"columns": enc.columns, "prior": enc.prior, "smoothing": enc.smoothing, "folds": enc.folds}}
+        self.model.write().save(f"{folder}/trees")
+        enc.stats.write.parquet(f"{folder}/encoding")
+        enc.stats.sparkSession.createDataFrame([(json.dumps(about),)], "about string").write.text(f"{folder}/about")
 
     def importance(self) -> DataFrame:
         """``(Feature, Importance)``: impurity-based share of each feature, in percent, descending."""
@@ -204,7 +240,7 @@ def _regressor(params: dict, rounds: int, validation_col: str | None = None) ->
                        stepSize=float(p["learning_rate"]), maxDepth=int(p["depth"]),
                        subsamplingRate=float(p["subsample"]), featureSubsetStrategy=strategy,
                        minInstancesPerNode=int(p["min_data_in_leaf"]), seed=SEED, maxBins=32,
-                       cacheNodeIds=True, checkpointInterval=10)
+                       cacheNodeIds=True, checkpointInterval=10, validationTol=0.0)
     if validation_col:
         reg = reg.setValidationIndicatorCol(validation_col)
     return reg
@@ -223,63 +259,53 @@ def patience_stop(curve: list[float], patience: int = PATIENCE) -> tuple[int, in
     return best, last
 
 
+def load_corrections(spark: SparkSession, folder: str) -> CorrectionModel:
+    """The model that :meth:`CorrectionModel.save` wrote under ``folder``."""
+    about = json.loads(spark.read.text(f"{folder}/about").first()[0])
+    encoding = CategoryEncoding(stats=spark.read.parquet(f"{folder}/encoding"), **about.pop("encoding"))
+    return CorrectionModel(encoding=encoding, model=GBTRegressionModel.load(f"{folder}/trees"), **about)
+
+
 def fit_corrections(train: DataFrame, validation: DataFrame | None = None, params: dict | None = None,
                     subset: list[str] | None = None, early_stopping: str = "patience") -> CorrectionModel:
-    """Fit the ratio model on ``train`` (split pairs with defined labels are used).
+    """Fit the ratio model on ``train`` (pairs with defined labels are used); see :func:`fit_vectors`."""
+    inputs = fit_features(train, subset)
+    train_vec = labelled_vectors(inputs, train, out_of_fold=True)
+    val_vec = labelled_vectors(inputs, validation) if validation is not None else None
+    try:
+        return fit_vectors(inputs, train_vec, val_vec, params, early_stopping)
+    finally:
+        train_vec.unpersist()
+        if val_vec is not None:
+            val_vec.unpersist()
+
+
+def fit_vectors(inputs: PairFeatures, train: DataFrame, validation: DataFrame | None = None, params: dict | None = None,
+                early_stopping: str = "patience") -> CorrectionModel:
+    """Fit the ratio model on labelled vectors.
 
     ``early_stopping``: ``patience`` fits all rounds, applies the 30-round
-    rule to the validation curve and keeps the trees up to the best round
-    (boosting builds each tree from the ones before it, so the first rounds
-    of the fit are the shorter model and no second fit is needed); ``builtin``
-    uses MLlib's validation indicator (stops at the first round that fails
-    to improve; cheaper); ``none`` keeps every round.
+    rule to the validation curve and keeps the trees up to the best round;
+    ``builtin`` uses MLlib's validation indicator (ends the fit at the first
+    round that makes the validation loss worse; cheaper); ``none`` keeps every
+    round.
     """
     checkpoint_root(train.sparkSession)
     p = {**DEFAULT_PARAMS, **(params or {})}
     rounds = int(p["iterations"])
-    train_rows = label_column(train).where(F.col("label").isNotNull())
-    features = feature_columns(train, subset)
-    types = dict(train.dtypes)
-    text = [c for c in features if types[c] == "string"]
-    encoding = fit_category_encoding(train_rows, text)
-    encoded_train = encoding.transform(train_rows, out_of_fold=True)
-    raw = numeric_features(features, text, {})
-    mins = encoded_train.agg(*[F.min(expr).alias(name) for name, expr in raw.items()]).collect()[0]
-    fill = {c: (float(mins[f"_x{i}"]) - 1.0 if mins[f"_x{i}"] is not None else -1.0)
-            for i, c in enumerate(features)}
-    assembler = VectorAssembler(inputCols=[f"_x{i}" for i in range(len(features))], outputCol="features")
-
-    def vectors(encoded):
-        return assembler.transform(encoded.withColumns(numeric_features(features, text, fill))) \
-            .select("features", "label")
-
-    # Boosting makes a few passes per tree; on small data the per-task cost dominates, so the
-    # training rows get about one partition per ROWS_PER_PARTITION rows, at most one per core.
-    train_vec = vectors(encoded_train).cache()
-    rows = train_vec.count()
-    parts = max(1, min(train.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION)))
-    train_vec = train_vec.repartition(parts).cache()
-    val_vec = None
-    if validation is not None:
-        val_rows = label_column(validation).where(F.col("label").isNotNull())
-        val_vec = vectors(encoding.transform(val_rows)).cache()
-
     curve: list[float] = []
     best = last = None
-    if early_stopping == "builtin" and val_vec is not None:
-        both = train_vec.withColumn("_val", F.lit(False)).unionByName(val_vec.withColumn("_val", F.lit(True)))
+    if early_stopping == "builtin" and validation is not None:
+        both = train.withColumn("_val", F.lit(False)).unionByName(validation.withColumn("_val", F.lit(True)))
         model = _regressor(p, rounds, "_val").fit(both)
         best = last = model.getNumTrees
     else:
-        model = _regressor(p, rounds).fit(train_vec)
-        if val_vec is not None:
-            curve = list(model.evaluateEachIteration(val_vec, "absolute"))
+        model = _regressor(p, rounds).fit(train)
+        if validation is not None:
+            curve = list(model.evaluateEachIteration(validation, "absolute"))
             if early_stopping == "patience" and curve:
                 best, last = patience_stop(curve)
-    train_vec.unpersist()
-    if val_vec is not None:
-        val_vec.unpersist()
-    return CorrectionModel(features, text, encoding, fill, model, assembler, p, curve, best, last)
+    return CorrectionModel(inputs.features, inputs.encoding, inputs.fill_values, model, p, curve, best, last)
 
 
 def early_stopping_curve(model: CorrectionModel) -> DataFrame:

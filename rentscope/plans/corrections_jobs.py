@@ -1,7 +1,7 @@
 """Corrections jobs: train the price-ratio model, score comparables, value flats, tune.
 
 The fitted model of a session and input folder is kept (and saved under the
-shared folder with its feature list), so the jobs that explain, score or
+shared folder, ready to be loaded again), so the jobs that explain, score or
 value with it reuse one fit.
 """
 
@@ -50,10 +50,7 @@ def fitted_model(spark: SparkSession, root: str, params: dict | None = None, sub
         if train_caps:
             train = filter_caps(train, **train_caps)
         model = M.fit_corrections(train, _part(splits, "validation"), params, subset)
-        out_dir = new_work_dir(spark, "correction_model")
-        model.model.write().overwrite().save(f"{out_dir}/trees")
-        spark.createDataFrame([(i, f) for i, f in enumerate(model.features)], "position int, feature string") \
-            .write.mode("overwrite").parquet(f"{out_dir}/features")
+        model.save(new_work_dir(spark, "correction_model"))
         _MODELS[key] = model
     return _MODELS[key]
 
@@ -161,16 +158,16 @@ def random_holdout(spark: SparkSession, root: str) -> DataFrame:
     return publish(holdout(pipeline_for(spark, root).clean(CORRECTIONS), seed=42), "a_offer_id bigint, split string")
 
 
-def tune_corrections(spark: SparkSession, root: str) -> DataFrame:
-    """30 seeded random trials over the tuning space, each scored by validation MAPE at k = 12."""
+def tune_corrections(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """30 seeded random trials over the tuning space, each scored by validation MAPE at k = 12.
+
+    Trials are written to ``folder`` (a new shared one by default); naming the folder of an earlier search continues it.
+    """
     p = pipeline_for(spark, root)
     clean = p.clean(CORRECTIONS)
     split = clean.join(holdout(clean, seed=42), "a_offer_id", "inner")
     trials = draw_trials(p.tables.search_space(), n_trials=30, seed=42)
-    out_dir = new_work_dir(spark, "tune_corrections")
-    result = tune(split, trials, k=12)
-    result.write.mode("overwrite").parquet(f"{out_dir}/trials")
-    return publish(spark.read.parquet(f"{out_dir}/trials"),
+    return publish(tune(split, trials, folder or new_work_dir(spark, "tune_corrections"), k=12),
                    "trial int, iterations int, learning_rate double, depth int, subsample double, "
                    "colsample_bylevel double, min_data_in_leaf int, mape double, best boolean")
 

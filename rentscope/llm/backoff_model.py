@@ -5,9 +5,9 @@ stands before the first word.  Counts of words and pairs are discounted by Good-
 after a word goes to the words not seen after it, in proportion to their own probability; the weight that makes the
 probabilities after each word add up to exactly one is kept with the word.
 
-All words count, and all pairs of the ``PAIR_WORDS`` most frequent words.  The model is two tables, words and pairs,
-partitioned by key.  Their most frequent entries, a fixed number, go to every task; a text's other words and pairs are
-joined to the tables.  Tables and joins hold 64-bit keys of words, never the words.
+All words and all pairs count.  The model is two tables, words and pairs, partitioned by key.  Their most frequent
+entries, a fixed number, go to every task; a text's other words and pairs are joined to the tables.  Tables and joins
+hold 64-bit keys of words, never the words.
 
 A null or empty text is one end mark.  Without training texts every word is unknown.  Rows may repeat ids and texts.
 """
@@ -26,9 +26,6 @@ from pyspark.sql import functions as F
 from rentscope.llm.tables import in_fold, read_table, stored
 from rentscope.llm.word_hashes import WordHasher
 
-#: Words whose pairs are counted.  A pair is then a number of 32 bits, and what is kept by first word fits every task.
-PAIR_WORDS = 65_536
-
 #: Most words and pairs that every task holds.
 SHARED_WORDS, SHARED_PAIRS = 1 << 19, 1 << 20
 
@@ -43,6 +40,9 @@ END = np.uint64(0xE0D)
 #: Keys of words in the joined table start here, above those of pairs.
 _WORD_KEYS = 1 << 62
 
+#: Bits by which a pair's first word is turned before the second one is laid over it.
+_TURN = 31
+
 
 def token_groups(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``(tokens, starts)`` for each group of texts: all tokens, and where each text begins."""
@@ -51,22 +51,24 @@ def token_groups(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield tokens, np.cumsum(counts + 1) - counts - 1
 
 
-def _tally(parts: Iterator[np.ndarray]) -> Iterator[pd.DataFrame]:
-    """Counts of the values in all parts, passed on whenever enough have gathered."""
+def _tally(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pd.DataFrame]:
+    """Counts of the values of each part's first array, with what the others (``names``) hold beside them; passed on
+    whenever enough have gathered."""
     held, size = [], 0
     for part in parts:
         held.append(part)
-        size += len(part)
+        size += len(part[0])
         if size >= GATHERED:
-            yield _counted(held)
+            yield _counted(held, names)
             held, size = [], 0
     if held:
-        yield _counted(held)
+        yield _counted(held, names)
 
 
-def _counted(parts: list[np.ndarray]) -> pd.DataFrame:
-    keys, n = np.unique(np.concatenate(parts), return_counts=True)
-    return pd.DataFrame({"key": keys.view(np.int64), "n": n})
+def _counted(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> pd.DataFrame:
+    keys, *others = map(np.concatenate, zip(*parts))
+    _, at, n = np.unique(keys, return_index=True, return_counts=True)
+    return pd.DataFrame({name: x[at] for name, x in zip(names, others)} | {"n": n})
 
 
 def _band(n: str = "n") -> Column:
@@ -111,10 +113,9 @@ class SharedModel:
     distinct: int
     unknown: float
     words: np.ndarray
-    rank: np.ndarray
     base: np.ndarray
     score: np.ndarray
-    weight: np.ndarray = field(default_factory=lambda: np.zeros(PAIR_WORDS + 1))
+    weight: np.ndarray
     pairs: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     gain: np.ndarray = field(default_factory=lambda: np.empty(0))
 
@@ -129,11 +130,12 @@ class SharedModel:
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
         return np.where(self.words[at] == tokens, at, len(self.words))
 
-    def pair_keys(self, at: np.ndarray) -> np.ndarray:
-        """Each token's pair with the one before it; -1 if either word is outside the pairs' words."""
-        last = self.rank[at]
-        first = np.concatenate((self.rank[self.find(np.array([END]))], last[:-1]))
-        return np.where((first < PAIR_WORDS) & (last < PAIR_WORDS), first * PAIR_WORDS + last, -1)
+    def pairs_of(self, tokens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of the word before each token and of the token: the place of a shared word, 62 bits of any other's hash."""
+        end = np.array([END])
+        codes = np.append(self.find(end), at)
+        second = np.where(codes < len(self.words), codes, np.append(end, tokens).view(np.int64) & (_WORD_KEYS - 1))
+        return second[:-1], second[1:]
 
     def score_texts(self, texts: pd.Series) -> Iterator[tuple[pd.DataFrame, pd.DataFrame]]:
         """For each group of texts their sums over what is shared, and ``text``, ``key``, ``n`` of what must be looked up."""
@@ -142,10 +144,10 @@ class SharedModel:
             at = self.find(tokens)
             sizes = np.diff(starts, append=len(tokens))
             text = np.repeat(np.arange(done, done + len(starts)), sizes)
-            pairs = self.pair_keys(at)
-            before = np.concatenate((self.rank[self.find(np.array([END]))], self.rank[at][:-1]))
-            score = self.score[at] + self.weight[np.minimum(before, PAIR_WORDS)]
-            open_pairs = pairs >= 0
+            pairs = pair_key(*self.pairs_of(tokens, at))
+            # Each token also stands before another, the end mark before the first.
+            score = self.score[at] + self.weight[at]
+            open_pairs = np.ones(len(tokens), bool)
             if len(self.pairs):
                 place = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
                 hit = self.pairs[place] == pairs
@@ -160,6 +162,14 @@ class SharedModel:
             done += len(starts)
 
 
+def pair_key(first, second):
+    """A pair's key in the joined table, from the codes of its words."""
+    if isinstance(first, Column):
+        turned = F.shiftleft(first, _TURN).bitwiseAND(F.lit(_WORD_KEYS - 1)).bitwiseOR(F.shiftright(first, _TURN))
+        return turned.bitwiseXOR(second)
+    return ((first << _TURN) & (_WORD_KEYS - 1) | (first >> _TURN)) ^ second
+
+
 def word_key(word):
     """A word's key in the joined table: 62 bits of its hash."""
     return (word & (_WORD_KEYS - 1)) + _WORD_KEYS if isinstance(word, np.ndarray) else word.bitwiseAND(F.lit(_WORD_KEYS - 1)) + F.lit(_WORD_KEYS)
@@ -179,10 +189,11 @@ def fit_backoff(docs: DataFrame) -> BackoffModel:
     spark = docs.sparkSession
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _tally(tokens for batch in batches for tokens, _ in token_groups(batch["text"]))
+        tokens = (tokens.view(np.int64) for batch in batches for tokens, _ in token_groups(batch["text"]))
+        return _tally(((t, t) for t in tokens), ["key"])
 
-    total = lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
-    words = stored(total(docs.select("text").mapInPandas(count_words, "key long, n long")), "language-model")
+    total = lambda rows, *key: rows.groupBy(*key).agg(F.sum("n").alias("n"))
+    words = stored(total(docs.select("text").mapInPandas(count_words, "key long, n long"), "key"), "language-model")
     kept = discounts(words)
     n_all, distinct, once, weighed = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1),
                                                F.coalesce(F.sum(_discounted(kept, F.col("n"))), F.lit(0.0))).first()
@@ -192,43 +203,47 @@ def fit_backoff(docs: DataFrame) -> BackoffModel:
     base = F.log10((F.col("n") + 1) / F.lit(float(n_all + distinct + 1)))
     band = _shared_from(words, SHARED_WORDS)
     known = words.where(_band() >= band).select("key", "n", base.alias("base"), F.log10(likelihood).alias("score")).toArrow().to_pandas()
-    order = np.lexsort((known["key"], -known["n"]))
-    rank = np.empty(len(known) + 1, np.int64)
-    rank[order], rank[-1] = np.arange(len(known)), PAIR_WORDS
-    by_key = np.argsort(known["key"].to_numpy().view(np.uint64))
-    shared = SharedModel(n_all, distinct, float(np.log10(unknown)), known["key"].to_numpy().view(np.uint64)[by_key],
-                         np.minimum(np.append(rank[:-1][by_key], PAIR_WORDS), PAIR_WORDS),
-                         np.append(known["base"].to_numpy()[by_key], -np.log10(n_all + distinct + 1)),
-                         np.append(known["score"].to_numpy()[by_key], np.log10(unknown)))
+    known = known.iloc[np.argsort(known["key"].to_numpy().view(np.uint64))]
+    shared = SharedModel(n_all, distinct, float(np.log10(unknown)), known["key"].to_numpy().view(np.uint64),
+                         np.append(known["base"].to_numpy(), -np.log10(n_all + distinct + 1)),
+                         np.append(known["score"].to_numpy(), np.log10(unknown)), np.zeros(len(known) + 1))
     sent = spark.sparkContext.broadcast(shared)
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = (sent.value.pair_keys(sent.value.find(tokens)) for batch in batches for tokens, _ in token_groups(batch["text"]))
-        return _tally(p[p >= 0] for p in pairs)
-
-    pairs = stored(total(docs.select("text").mapInPandas(count_pairs, "key long, n long")), "language-model")
-    kept = discounts(pairs)
-    head = known.iloc[order[:PAIR_WORDS]]
-    singles = spark.createDataFrame(pa.table({"word": np.arange(len(head)), "of": head["n"].to_numpy(), "score": head["score"].to_numpy()}))
-    second, first = (F.col("key") % PAIR_WORDS).alias("word"), F.floor(F.col("key") / PAIR_WORDS).alias("first")
-    counted = pairs.select("key", "n", _discounted(kept, F.col("n")).alias("kept"), first, second).join(F.broadcast(singles.drop("of")), "word")
-    after = counted.groupBy("first").agg(F.sum("kept").alias("kept"), F.sum(F.pow(F.lit(10.0), "score")).alias("seen"))
+        model = sent.value
+        pairs = (model.pairs_of(tokens, model.find(tokens)) for batch in batches for tokens, _ in token_groups(batch["text"]))
+        return _tally(((pair_key(*p), *p) for p in pairs), ["first", "second"])
+
+    pairs = stored(total(docs.select("text").mapInPandas(count_pairs, "first long, second long, n long"), "first", "second"), "language-model")
+    kept_pairs = discounts(pairs)
+    rare = words.where(_band() < band).select(F.col("key").bitwiseAND(F.lit(_WORD_KEYS - 1)).alias("word"), "key", "n", F.log10(likelihood).alias("score"))
+
+    def with_word(rows: DataFrame, word: str, near: pd.DataFrame, far: DataFrame) -> DataFrame:
+        """``rows`` with what is known of the word in one column; shared words, which can be in many rows, go to every task."""
+        is_shared = F.col(word) < len(known)
+        here = F.broadcast(spark.createDataFrame(pa.Table.from_pandas(near, preserve_index=False), far.schema))
+        return rows.where(is_shared).join(here, word).unionByName(rows.where(~is_shared).join(far, word))
+
+    scores = pd.DataFrame({"second": np.arange(len(known)), "score": shared.score[:-1]})
+    counted = with_word(pairs.withColumn("kept", _discounted(kept_pairs, F.col("n"))), "second", scores, rare.select(F.col("word").alias("second"), "score"))
+    after = counted.groupBy("first").agg(F.sum("n").alias("of"), F.sum("kept").alias("kept"), F.sum(F.pow(F.lit(10.0), "score")).alias("seen"))
     # A word whose followers lose nothing by the discounts counts once more, so that something is left for others.
-    of = F.when(F.col("of") - F.col("kept") > 1e-6, F.col("of")).otherwise(F.col("kept") + 1)
-    weights = singles.join(after, singles["word"] == after["first"]).select(
-        "first", of.alias("of"), F.log10((1 - F.col("kept") / of) / (1 - F.col("seen"))).alias("weight")).toArrow().to_pandas()
-    shared.weight[weights["first"]] = weights["weight"]
-    weighted = F.broadcast(spark.createDataFrame(pa.Table.from_pandas(weights)))
-    gains = counted.join(weighted, "first") \
-        .select("key", "n", (F.log10(F.col("kept") / F.col("of")) - F.col("weight") - F.col("score")).alias("gain"))
+    of = F.when(F.col("of") - F.col("kept") > 1e-6, F.col("of").cast("double")).otherwise(F.col("kept") + 1)
+    weights = stored(after.select("first", of.alias("of"), F.log10((1 - F.col("kept") / of) / (1 - F.col("seen"))).alias("weight")), "language-model")
+    near = weights.where(F.col("first") < len(known)).toArrow().to_pandas()
+    shared.weight[near["first"]] = near["weight"]
+    gains = with_word(counted, "first", near, weights).select(
+        pair_key(F.col("first"), F.col("second")).alias("key"), "n",
+        (F.log10(F.col("kept") / F.col("of")) - F.col("weight") - F.col("score")).alias("gain"))
     pair_band = _shared_from(pairs, SHARED_PAIRS)
     top = gains.where(_band() >= pair_band).select("key", "gain").toArrow().to_pandas().sort_values("key")
     shared.pairs, shared.gain = top["key"].to_numpy(), top["gain"].to_numpy()
     rest = gains.where(_band() < pair_band).select("key", F.lit(0).alias("known"), F.lit(0.0).alias("base_gain"), "gain")
-    rare = words.where(_band() < band).select(
+    # A rare word brings its own score and its weight for the word after it.
+    looked_up = rare.join(weights, rare["word"] == weights["first"]).select(
         word_key(F.col("key")).alias("key"), F.lit(1).alias("known"), F.log10(F.col("n") + 1.0).alias("base_gain"),
-        (F.log10(likelihood) - F.lit(shared.unknown)).alias("gain"))
-    return BackoffModel(shared, rest.union(rare))
+        (F.col("score") - F.lit(shared.unknown) + F.col("weight")).alias("gain"))
+    return BackoffModel(shared, rest.union(looked_up))
 
 
 def score_documents(docs: DataFrame, model: BackoffModel) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from rentscope.llm.backoff_model import fit_backoff, language_model_report, score_documents
+from rentscope.llm.backoff_model import fit_backoff, language_model_report, pair_key, score_documents
 
 TRAIN = ["a b c a b", "A b d", "b c", None, "", "a a a a", "é b c d e f g", "the end", "the end of a b", "b b c"]
 
@@ -42,16 +42,24 @@ def test_base_scores_and_normalisation(spark, shared):
 
 def test_probabilities_after_a_word_add_up_to_one(spark):
     model = fit_backoff(spark.createDataFrame([(i, t) for i, t in enumerate(TRAIN)], "doc_id long, text string")).shared
-    ranks = {int(r): i for i, r in enumerate(model.rank[:-1])}
-    for first in ranks:
+    gains = dict(zip(model.pairs.tolist(), model.gain))
+    for first in range(len(model.words)):
         after = 10 ** (model.weight[first] + model.unknown)
-        for last, at in ranks.items():
-            pair = model.pairs.searchsorted(first * 65_536 + last)
-            gain = model.gain[pair] if pair < len(model.pairs) and model.pairs[pair] == first * 65_536 + last else 0
-            after += 10 ** (model.weight[first] + model.score[at] + gain)
+        for last in range(len(model.words)):
+            after += 10 ** (model.weight[first] + model.score[last] + gains.get(pair_key(first, last), 0))
         assert math.isclose(after, 1, abs_tol=1e-9)
 
 
+@pytest.mark.parametrize("words, pairs", [(3, 3), (0, 0), (3, 1000)])
+def test_pairs_of_rare_words_count_as_those_of_shared_words(spark, monkeypatch, words, pairs):
+    docs = spark.createDataFrame(list(enumerate([*TRAIN, "x a", "d c unseen e f"])), "doc_id long, text string")
+    scores = lambda: [r.score for r in score_documents(docs, fit_backoff(docs.where("doc_id < 10"))).orderBy("doc_id").collect()]
+    whole = scores()
+    monkeypatch.setattr("rentscope.llm.backoff_model.SHARED_WORDS", words)
+    monkeypatch.setattr("rentscope.llm.backoff_model.SHARED_PAIRS", pairs)
+    assert scores() == pytest.approx(whole, abs=1e-9)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = fit_backoff(none)

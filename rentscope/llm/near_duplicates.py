@@ -138,39 +138,41 @@ def _party_links(sets: DataFrame, parties: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``text_key``, ``n_shingles`` and ``component_id``, the smallest id in
-    its group.  Only ``doc_id`` and ``text`` are read; other columns may have any name."""
+    """One row per row of ``docs``: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id``, the smallest id in its
+    group, and ``kept``, whether the row stays for its group.  Of several texts under the smallest id one stays; an id
+    is smaller than none.  Only ``doc_id`` and ``text`` are read; other columns may have any name."""
     signed = stored(docs.select("doc_id", text_key("text").alias("text_key"), _signed("text").alias("s"))
                     .select("doc_id", "text_key", "s.*"), "near-duplicates")
     distinct = signed.where("n_shingles > 0").groupBy("set_id")
-    first = distinct.agg(F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_key")).alias("row"))
+    first = distinct.agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("row"))
     keyed = distinct.agg(F.first("keys").alias("keys")).select("set_id", F.explode("keys").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("set_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     parties = stored(keyed.join(hubs, "key").select("hub", "set_id").distinct(), "near-duplicates")
-    wanted = parties.select("set_id").distinct().join(first, "set_id").select("set_id", "row.*")
+    wanted = parties.select("set_id").distinct().join(first, "set_id").select("set_id", "row.doc_id", "row.text_key")
     texts = docs.select(F.col("doc_id").alias("id"), "text", text_key("text").alias("key"))
     sets = stored(texts.join(wanted, texts["id"].eqNullSafe(wanted["doc_id"]) & (texts["key"] == wanted["text_key"]))
                   .select("set_id", _shingles("text").alias("shingles"))
                   .groupBy("set_id").agg(F.first("shingles").alias("shingles")), "near-duplicates")
     groups = connected_components(_party_links(sets, parties)).withColumnRenamed("node", "set_id")
-    labelled = first.select("set_id", "first_id").join(groups, "set_id", "left") \
-        .withColumn("component", F.coalesce("component", "set_id"))
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members = labelled.join(smallest, "component").select("set_id", "component_id")
+    labelled = first.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    smallest = labelled.groupBy("component").agg(F.min("row").alias("stays"))
+    members = labelled.join(smallest, "component").select("set_id", "stays")
+    stays = F.col("doc_id").eqNullSafe(F.col("stays.doc_id")) & (F.col("text_key") == F.col("stays.text_key"))
     return signed.drop("keys").join(members, "set_id", "left").select(
-        "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("stays.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        ((F.col("n_shingles") == 0) | stays).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group, that of the smallest id, and all rows without words; columns as they are."""
-    kept = near_duplicate_groups(docs).where("doc_id <=> component_id") \
-        .groupBy("doc_id", "component_id", F.col("n_shingles") == 0).agg(F.min("text_key").alias("text_key")) \
+    kept = near_duplicate_groups(docs).where("kept and n_shingles > 0") \
         .select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
     same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (text_key("text") == kept["kept_key"])
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    has_words = F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"]).union(docs.where(~has_words))
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each document, and which document stays for it."""
     return near_duplicate_groups(read_table(spark, folder, "documents")).select(
-        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        "doc_id", "n_shingles", "component_id", "kept")

@@ -44,6 +44,15 @@ def test_groups_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({a for a, _, c in expected if a == c})
 
 
+def test_one_row_stays_for_each_group_whatever_its_id(spark):
+    texts = [" ".join(f"t{i}w{j}" for j in range(30)) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[2] + " more"), (7, texts[3]), (7, texts[4]),
+            (8, texts[4]), (8, texts[5]), (None, None), (None, None), (7, " "), (7, " ")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [rows[i] for i in (0, 2, 4, 5, 6, 8, 9, 10, 11, 12)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(docs).count() == 0

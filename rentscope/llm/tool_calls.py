@@ -5,21 +5,24 @@
 call's id as ``after``.  A turn of the role ``tool`` is a JSON object with ``tool_call_id`` and ``content``.  ``tools`` has a
 row for each parameter of each tool: ``name``, ``parameter``, ``type`` (as in JSON Schema) and ``required``.
 
-Calls and results are joined by conversation and id; of repeated ids the first turn counts.  A call's ``level`` is the number
-of calls that must be answered before it, one after another, so that sorting by ``turn``, ``level`` and ``call_id`` puts every
-call of a turn behind those it needs.  The ``status`` of a call is
+A result belongs to the latest call of its conversation and id that isn't later than it, so later turns may use an id again.
+``after`` means the latest such call too, or else the next one.  A call's ``level`` is the number of calls that must be
+answered before it, one after another, so that sorting by ``turn``, ``level`` and ``call_id`` puts every call of a turn behind
+those it needs.  The ``status`` of a call is
 
+* ``repeated``: a later call of the same turn has its id, and gets the results,
 * ``circular``: it waits for itself, directly or over others (its level is null),
-* ``invalid``: ``problems`` lists what its arguments lack or have wrong, or that nobody knows the tool,
+* ``invalid``: ``problems`` lists what its arguments lack or have wrong, that nobody knows the tool, or that the call has no id,
 * ``unanswered``, or ``answered``.
 
-A result without a call is ``orphaned``.  All other turns are ``text``, also those whose JSON can't be read.  Each row has its
+A call's first result is part of its message.  Every further one is a row of its own and ``repeated``; a result without a call
+is ``orphaned``.  All other turns are ``text``, also those whose JSON can't be read.  Each row has its
 ``message`` as JSON without white space and with sorted keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.llm.tables import stored
@@ -52,23 +55,28 @@ def _problems(arguments: Column, parameters: Column) -> Column:
 
 
 def _levels(calls: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id`` and ``level`` of the calls that wait for others; null levels are circular.
+    """``row`` and ``level`` of the calls that wait for others; null levels are circular.
 
     Every round doubles the distance over which each call has looked back."""
-    known = calls.select("conv_id", F.col("call_id").alias("after"))
-    waiting = stored(calls.select("conv_id", "call_id", "after").join(known, ["conv_id", "after"], "left_semi")
-                     .select("conv_id", "call_id", "after", F.lit(1).cast("long").alias("level")), "tool-calls")
+    calls = calls.where("conv_id is not null")
+    ids = calls.where("call_id is not null").select("conv_id", F.col("call_id").alias("id"), "turn", "place", F.col("row").alias("target"), F.lit(None).cast("long").alias("row"))
+    asking = calls.where("after is not null").select("conv_id", F.col("after").alias("id"), "turn", "place", F.lit(None).cast("long").alias("target"), "row")
+    by_turn = Window.partitionBy("conv_id", "id").orderBy("turn", F.col("row").isNotNull(), "place", "target", "row")
+    latest = F.last("target", True).over(by_turn.rowsBetween(Window.unboundedPreceding, 0))
+    following = F.first("target", True).over(by_turn.rowsBetween(0, Window.unboundedFollowing))
+    waiting = stored(ids.union(asking).select("row", F.coalesce(latest, following).alias("after"), F.lit(1).cast("long").alias("level"))
+                     .where("row is not null and after is not null"), "tool-calls")
     reach, total = 1, waiting.count()
     while reach <= total and waiting.where("after is not null").limit(1).count():
-        earlier = waiting.select("conv_id", F.col("call_id").alias("after"), F.col("after").alias("before"), F.col("level").alias("more"))
-        waiting = stored(waiting.join(earlier, ["conv_id", "after"], "left").select(
-            "conv_id", "call_id", F.col("before").alias("after"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")), "tool-calls")
+        earlier = waiting.select(F.col("row").alias("after"), F.col("after").alias("before"), F.col("level").alias("more"))
+        waiting = stored(waiting.join(earlier, "after", "left").select(
+            "row", F.col("before").alias("after"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")), "tool-calls")
         reach *= 2
-    return waiting.select("conv_id", "call_id", F.when(F.col("after").isNull(), F.col("level")).alias("level"), F.lit(True).alias("waits"))
+    return waiting.select("row", F.when(F.col("after").isNull(), F.col("level")).alias("level"), F.lit(True).alias("waits"))
 
 
 def format_chats(turns: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per call, orphaned result and other turn: ``conv_id``, ``turn``, ``level``, ``call_id``, ``status``,
+    """One row per call, further or orphaned result and other turn: ``conv_id``, ``turn``, ``level``, ``call_id``, ``status``,
     ``problems`` and ``message``.  A null conversation or id is joined with nothing."""
     read = turns.select("conv_id", "turn", "role", "text", F.when(F.col("role").isin("assistant", "tool"), F.try_parse_json("text")).alias("json"))
     part = lambda path, kind: F.try_variant_get("json", path, kind)
@@ -78,21 +86,33 @@ def format_chats(turns: DataFrame, tools: DataFrame) -> DataFrame:
         "conv_id", "turn", F.lit(0).cast("long").alias("level"), F.lit(None).cast("string").alias("call_id"), F.lit("text").alias("status"),
         F.array().cast("array<string>").alias("problems"), F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("message"))
     of = lambda path: F.try_variant_get("call", path, "string")
-    calls = read.select("conv_id", "turn", F.explode("calls").alias("call")).select(
-        "conv_id", of("$.id").alias("call_id"), F.struct("turn", of("$.name").alias("name"), of("$.after").alias("after"),
-                                                         F.to_json(F.try_variant_get("call", "$.arguments", "variant")).alias("arguments")).alias("call")) \
-        .groupBy("conv_id", "call_id").agg(F.min("call").alias("call")).select("conv_id", "call_id", "call.*")
-    calls = stored(calls, "tool-calls")
-    results = read.where("answers is not null").groupBy("conv_id", F.col("answers").alias("call_id")) \
-        .agg(F.min(F.struct("turn", F.to_json(part("$.content", "variant")).alias("content"))).alias("result"))
+    none = F.lit(None).cast("string")
+    calls = read.select("conv_id", "turn", F.posexplode("calls").alias("place", "call")).select(
+        "conv_id", "turn", "place", F.lit(False).alias("is_result"), of("$.id").alias("call_id"), of("$.name").alias("name"), of("$.after").alias("after"),
+        F.to_json(F.try_variant_get("call", "$.arguments", "variant")).alias("arguments"), none.alias("content"))
+    results = read.where("answers is not null").select(
+        "conv_id", "turn", F.lit(0).alias("place"), F.lit(True).alias("is_result"), F.col("answers").alias("call_id"), none.alias("name"), none.alias("after"),
+        none.alias("arguments"), F.to_json(part("$.content", "variant")).alias("content"))
+    events = stored(calls.union(results).withColumn("row", F.monotonically_increasing_id()), "tool-calls")
+    # What lacks a conversation or an id stands alone.
+    alone = F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), F.col("row"))
+    in_order = Window.partitionBy("conv_id", "call_id", "alone").orderBy("turn", "is_result", "place", "arguments", "content", "row")
+    replaced = ~F.col("is_result") & ~F.lead("is_result").over(in_order) & F.lead("turn").over(in_order).eqNullSafe(F.col("turn"))
+    linked = events.withColumn("alone", alone).select(
+        "*", F.lag("is_result").over(in_order).alias("behind_result"),
+        F.coalesce(F.max(~F.col("is_result")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(False)).alias("called"),
+        F.coalesce(F.lead("is_result").over(in_order), F.lit(False)).alias("answered"), F.lead("content").over(in_order).alias("answer"),
+        F.coalesce(replaced, F.lit(False)).alias("replaced")) \
+        .where("not is_result or behind_result is null or behind_result")
     schemas = tools.groupBy("name").agg(F.array_sort(F.collect_set(F.struct("parameter", "type", "required"))).alias("parameters"))
-    checked = calls.join(schemas, "name", "left").withColumn("problems", _problems(F.col("arguments"), F.col("parameters")))
-    linked = checked.withColumn("called", F.lit(True)).join(results, ["conv_id", "call_id"], "full") \
-        .join(_levels(calls), ["conv_id", "call_id"], "left")
-    status = F.when(F.col("called").isNull(), "orphaned").when(F.col("waits") & F.col("level").isNull(), "circular") \
-        .when(F.size("problems") > 0, "invalid").when(F.col("result").isNull(), "unanswered").otherwise("answered")
+    own = F.when(F.col("call_id").isNull(), F.array(F.lit("no id"))).otherwise(F.array().cast("array<string>"))
+    checked = linked.join(schemas, "name", "left").join(_levels(events.where("not is_result")), "row", "left").withColumn(
+        "problems", F.when(~F.col("is_result"), F.concat(own, _problems(F.col("arguments"), F.col("parameters")))).otherwise(F.array().cast("array<string>")))
+    status = F.when(F.col("is_result"), F.when(F.col("called"), "repeated").otherwise("orphaned")) \
+        .when(F.col("replaced"), "repeated").when(F.col("waits") & F.col("level").isNull(), "circular").when(F.size("problems") > 0, "invalid") \
+        .when(F.col("answered"), "answered").otherwise("unanswered")
+    result = F.when(F.col("is_result"), F.col("content")).when(F.col("answered"), F.col("answer"))
     message = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), "name",
-                                 F.try_parse_json("result.content").alias("result")))
-    return texts.unionByName(linked.select(
-        "conv_id", F.coalesce("turn", "result.turn").alias("turn"), F.when(F.col("waits"), F.col("level")).otherwise(0).alias("level"), "call_id",
-        status.alias("status"), F.coalesce("problems", F.array().cast("array<string>")).alias("problems"), message.alias("message")))
+                                 F.try_parse_json(result).alias("result")))
+    return texts.unionByName(checked.select(
+        "conv_id", "turn", F.when(F.col("waits"), F.col("level")).otherwise(0).alias("level"), "call_id", status.alias("status"), "problems", message.alias("message")))

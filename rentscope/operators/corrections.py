@@ -286,6 +286,8 @@ def fit_vectors(inputs: PairFeatures, train: DataFrame, validation: DataFrame |
 
     ``early_stopping``: ``patience`` fits all rounds, applies the 30-round
     rule to the validation curve and keeps the trees up to the best round;
+    ``growing`` does the same on fits of doubling length, up to the first in
+    which the rule ends the fit (cheaper where that is early);
     ``builtin`` uses MLlib's validation indicator (ends the fit at the first
     round that makes the validation loss worse; cheaper); ``none`` keeps every
     round.
@@ -300,11 +302,17 @@ def fit_vectors(inputs: PairFeatures, train: DataFrame, validation: DataFrame |
         model = _regressor(p, rounds, "_val").fit(both)
         best = last = model.getNumTrees
     else:
-        model = _regressor(p, rounds).fit(train)
-        if validation is not None:
-            curve = list(model.evaluateEachIteration(validation, "absolute"))
-            if early_stopping == "patience" and curve:
-                best, last = patience_stop(curve)
+        growing = early_stopping == "growing" and validation is not None
+        length = min(rounds, 2 * PATIENCE) if growing else rounds
+        while True:
+            model = _regressor(p, length).fit(train)
+            if validation is not None:
+                curve = list(model.evaluateEachIteration(validation, "absolute"))
+                if early_stopping in ("patience", "growing") and curve:
+                    best, last = patience_stop(curve)
+            if length == rounds or (best is not None and last - best >= PATIENCE):
+                break
+            length = min(rounds, 2 * length)
     return CorrectionModel(inputs.features, inputs.encoding, inputs.fill_values, model, p, curve, best, last)
 
 

@@ -60,6 +60,29 @@ def test_patience_rule():
     assert M.patience_stop([3.0, 2.0, 1.0], patience=3) == (3, 3)
 
 
+def test_growing_fits_end_by_the_patience_rule(monkeypatch, spark):
+    losses = [9.0, 8.0, 8.5, *[7.0 - i / 100 for i in range(50)], *[7.5] * 400]
+    fitted = []
+
+    class Rounds:
+        def __init__(self, n):
+            self.n = n
+
+        def fit(self, train):
+            fitted.append(self.n)
+            return self
+
+        def evaluateEachIteration(self, rows, loss):
+            return losses[:self.n]
+
+    monkeypatch.setattr(M, "_regressor", lambda params, rounds, *_: Rounds(rounds))
+    inputs, rows = M.PairFeatures([], None, {}), spark.range(1)
+    grown = M.fit_vectors(inputs, rows, rows, {"iterations": 400}, "growing")
+    whole = M.fit_vectors(inputs, rows, rows, {"iterations": 400}, "patience")
+    assert (grown.best_round, grown.last_round) == (whole.best_round, whole.last_round) == (53, 83)
+    assert fitted == [60, 120, 400]
+
+
 def test_rows_do_not_see_their_own_label(spark):
     rows = spark.createDataFrame([(1, "a", 5.0), (2, "b", 1.0), (3, "b", 1.0)], "a_offer_id long, wall string, label double")
     encoding = M.fit_category_encoding(rows, ["wall"])

@@ -133,11 +133,17 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
 
     Only ``doc_id`` and ``text`` are read; other columns may have any name.  An item without an id counts
     under the empty id.  A benchmark beyond ``SET_CHARS`` characters is scanned in several sets, one after
-    another, and their hits are merged; equal rows of ``docs`` then give one row.
+    another, and their hits are merged.
     """
     column = scan_column(benchmark, F.col("text"), window)
     if column is not None:
         return docs.select("doc_id", column.alias("scan")).select("doc_id", "scan.*")
+    merged = _scan_in_sets(docs, benchmark, window)
+    return merged.select("doc_id", "n_words", "n_hit", "item_ids", "spans", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
+
+
+def _scan_in_sets(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """The scan with one row for all equal rows of ``docs``, its ``key`` of the text, and ``copies``, their number."""
     keyed = benchmark.select("item_id", "text", F.length("text").alias("size")).where("size > 0")
     total = keyed.agg(F.sum("size")).first()[0]
     sets = -(-2 * total // SET_CHARS)
@@ -152,10 +158,11 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     for part in parts[1:]:
         merged = merged.unionByName(part)
     return merged.groupBy("doc_id", "key").agg(
+        (F.count("*") / sets).cast("int").alias("copies"),
         F.max("n_words").alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-        _merge_spans(F.array_sort(F.flatten(F.collect_list("spans")))).alias("spans"),
-    ).select("doc_id", "n_words",
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        _merge_spans(F.array_sort(F.flatten(F.collect_set("spans")))).alias("spans"),
+    ).select("doc_id", "key", "copies", "n_words",
              F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_hit"),
              "item_ids", "spans")
 
@@ -179,8 +186,8 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     column = scan_column(benchmark, F.col("text"), window)
     if column is not None:
         return docs.where(column["n_hit"] == 0)
-    dirty = scan_documents(docs, benchmark, window).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(dirty, docs["doc_id"].eqNullSafe(dirty["doc_id"]), "left_anti")
+    dirty = _scan_in_sets(docs, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias("dirty_id"), F.col("key").alias("dirty_key"))
+    return docs.join(dirty, docs["doc_id"].eqNullSafe(dirty["dirty_id"]) & (text_key("text") == dirty["dirty_key"]), "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

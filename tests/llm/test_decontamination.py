@@ -63,6 +63,17 @@ def test_several_hash_sets_give_the_same_hits(spark, rows, monkeypatch):
     assert clean == [r.doc_id for r in whole if r.n_hit == 0]
 
 
+def test_several_hash_sets_judge_each_row_by_its_own_text(spark, rows, monkeypatch):
+    items, docs = rows
+    docs, items = frames(spark, (items, [(None if i % 3 else i % 2, t) for i, t in docs + docs[:9]]))
+    scan = lambda: sorted(map(str, scan_documents(docs, items).select("doc_id", "n_words", "n_hit", "item_ids", "spans").collect()))
+    clean = lambda: sorted(map(str, remove_contaminated(docs, items).collect()))
+    whole, kept = scan(), clean()
+    monkeypatch.setattr(decontamination, "SET_CHARS", 150)
+    assert scan() == whole
+    assert clean() == kept
+
+
 def test_empty_tables(spark, rows):
     docs, items = frames(spark, rows)
     assert scan_documents(docs.limit(0), items).count() == 0

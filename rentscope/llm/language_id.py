@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
 import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm.tables import in_fold, read_table
+from rentscope.llm.tables import in_fold, read_table, stored, text_key
 
 UNDETERMINED = "und"
 
@@ -26,7 +28,7 @@ UNDETERMINED = "und"
 #: and in all.  More would not fit the dictionary.
 SAMPLE_TEXTS, TEXT_BYTES, DICTIONARY_BYTES = 400, 256, 65_536
 
-#: Most frequent languages that get a dictionary; this bounds what every task holds.
+#: Languages whose dictionaries a task holds at a time; more are tried in several sets, one after another.
 LANGUAGES = 200
 
 #: Bytes of text compressed at a time, so that a long text is judged by the dictionaries and not by itself.
@@ -38,22 +40,21 @@ MARGIN = 0.02
 _LETTER = re.compile(r"[^\W\d_]")
 
 
-def language_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
-    """Dictionary content per language from the non-null ``lang`` and ``text`` of ``labelled``.
+def language_dictionaries(labelled: DataFrame) -> Iterator[dict[str, bytes]]:
+    """Dictionary content per language from the non-null ``lang`` and ``text`` of ``labelled``, in sets of ``LANGUAGES``.
 
     The sample is drawn by a hash of the text, so it depends neither on the order of rows nor on partitions.
     """
     labelled = labelled.select("lang", "text").where("lang is not null and length(text) > 0")
-    sizes = {r[0]: r[1] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()}
-    if not sizes:
-        return {}
+    sizes = [(r[0], r[1]) for r in labelled.groupBy("lang").count().orderBy("lang").collect()]
     buckets = 1 << 30
-    shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(buckets, 2 * SAMPLE_TEXTS * buckets // n))])
-    drawn = labelled.withColumn("draw", F.xxhash64("text")).where(F.pmod("draw", F.lit(buckets)) < F.try_element_at(shares, F.col("lang")))
-    # About twice the wanted number is left for each language, whatever the size of the table.
-    sample = drawn.select("lang", "draw", F.substring("text", 1, TEXT_BYTES).alias("text")).distinct() \
-        .groupBy("lang").agg(F.slice(F.array_sort(F.collect_list(F.struct("draw", "text"))), 1, SAMPLE_TEXTS)["text"].alias("texts"))
-    return {r.lang: "\n".join(r.texts).encode()[-DICTIONARY_BYTES:] for r in sample.collect()}
+    for i in range(0, len(sizes), LANGUAGES):
+        shares = F.create_map(*[F.lit(x) for lang, n in sizes[i:i + LANGUAGES] for x in (lang, min(buckets, 2 * SAMPLE_TEXTS * buckets // n))])
+        drawn = labelled.withColumn("draw", F.xxhash64("text")).where(F.pmod("draw", F.lit(buckets)) < F.try_element_at(shares, F.col("lang")))
+        # About twice the wanted number is left for each language, whatever the size of the table.
+        sample = drawn.select("lang", "draw", F.substring("text", 1, TEXT_BYTES).alias("text")).distinct() \
+            .groupBy("lang").agg(F.slice(F.array_sort(F.collect_list(F.struct("draw", "text"))), 1, SAMPLE_TEXTS)["text"].alias("texts"))
+        yield {r.lang: "\n".join(r.texts).encode()[-DICTIONARY_BYTES:] for r in sample.collect()}
 
 
 class LanguageModel:
@@ -66,36 +67,47 @@ class LanguageModel:
             data.precompute_compress(level=level)
             self.compressors[lang] = zstandard.ZstdCompressor(dict_data=data, write_content_size=False)
 
-    def identify(self, text: str | None) -> tuple[str, float, bool]:
-        """The language, its lead over the next one (0 to 1), and whether that lead is wide enough."""
-        if not text or not self.compressors or not _LETTER.search(text):
-            return UNDETERMINED, 0.0, False
+    def nearest(self, text: str | None) -> list[dict[str, int | str]]:
+        """The two languages that make the text smallest, with its size; none for a text without letters."""
+        if not text or not _LETTER.search(text):
+            return []
         data = text.encode("utf-8", "replace")
         blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
-        sizes = {lang: sum(len(c.compress(b)) for b in blocks) for lang, c in self.compressors.items()}
-        best = min(sizes, key=sizes.get)
-        following = min((n for lang, n in sizes.items() if lang != best), default=2 * sizes[best])
-        lead = 1 - sizes[best] / following
-        return best, lead, lead >= MARGIN
+        sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in self.compressors.items())
+        return [{"size": size, "lang": lang} for size, lang in sizes[:2]]
 
 
-def identify_column(spark: SparkSession, text: Column, dictionaries: dict[str, bytes]) -> Column:
-    """``text``'s language as ``struct<lang, score, accepted>``."""
+def nearest_column(spark: SparkSession, text: Column, dictionaries: dict[str, bytes]) -> Column:
+    """The two languages nearest to ``text`` as ``array<struct<size, lang>>``."""
     content = spark.sparkContext.broadcast(dictionaries)
 
-    @F.pandas_udf("lang string, score double, accepted boolean")
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("array<struct<size: long, lang: string>>")
+    def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = LanguageModel(content.value)
         for texts in batches:
-            yield pd.DataFrame(map(model.identify, texts), columns=["lang", "score", "accepted"])
+            yield pd.Series([model.nearest(t) for t in texts], dtype=object)
 
-    return identify(text)
+    return nearest(text)
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``score`` and ``accepted`` for every row of ``docs``, learned from ``labelled``."""
-    found = identify_column(docs.sparkSession, F.col("text"), language_dictionaries(labelled))
-    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    """``doc_id``, ``lang``, ``score`` (the lead over the next language, 0 to 1) and ``accepted`` (whether that lead is
+    wide enough) for every row of ``docs``, learned from ``labelled``."""
+    sets = language_dictionaries(labelled)
+    first, second = next(sets, {}), next(sets, None)
+    near = lambda dictionaries: nearest_column(docs.sparkSession, F.col("text"), dictionaries).alias("near")
+    if second is None:
+        found = docs.select("doc_id", near(first))
+    else:
+        parts = [stored(docs.select("doc_id", text_key("text").alias("key"), near(d)), "languages") for d in chain([first, second], sets)]
+        # Equal rows are merged with one another and then dealt out again.
+        found = reduce(DataFrame.union, parts).groupBy("doc_id", "key").agg(
+            F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_set("near")))), 1, 2).alias("near"), (F.count("*") / len(parts)).cast("int").alias("copies")) \
+            .select("doc_id", "near", F.explode(F.sequence(F.lit(1), "copies")))
+    best, following = F.get("near", F.lit(0)), F.get("near", F.lit(1))
+    lead = F.coalesce(1 - best["size"] / F.coalesce(following["size"], 2 * best["size"]), F.lit(0.0))
+    return found.select("doc_id", F.coalesce(best["lang"], F.lit(UNDETERMINED)).alias("lang"), lead.alias("score"),
+                        (best.isNotNull() & (lead >= MARGIN)).alias("accepted"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 from rentscope.llm.language_id import document_languages, identify_languages
 
 
@@ -16,3 +18,16 @@ def test_held_out_accuracy(spark, data_dir):
     known = spark.read.parquet(f"{folder}/documents.parquet").where("length(text) > 100").select("doc_id", "lang")
     judged = document_languages(spark, folder).where("held_out").join(known, "doc_id").collect()
     assert sum(r.lang == r.lang_pred for r in judged) >= 0.95 * len(judged) > 0
+
+
+def test_languages_in_several_sets(spark, monkeypatch):
+    # Made-up languages of 40 words each.
+    draw = random.Random(4)
+    languages = {f"l{i}": ["".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(40)] for i in range(5)}
+    text = lambda lang: " ".join(draw.choices(languages[lang], k=300))
+    labelled = spark.createDataFrame([(text(x), x) for x in languages for _ in range(30)], "text string, lang string")
+    docs = spark.createDataFrame([(x, text(x)) for x in languages] + [("und", "1"), ("und", "1")], "doc_id string, text string")
+    whole = sorted(identify_languages(docs, labelled).collect())
+    assert len(whole) == 7 and all(r.lang == r.doc_id for r in whole)
+    monkeypatch.setattr("rentscope.llm.language_id.LANGUAGES", 2)
+    assert sorted(identify_languages(docs, labelled).collect()) == whole

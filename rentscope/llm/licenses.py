@@ -2,8 +2,9 @@
 
 Every run of k words in every document is hashed and joined to the places where the known templates hold it.  A
 match at document word i and template word j votes for the diagonal i - j, the word at which the template would
-begin.  Diagonals that lie close together are one copy in which a few words were added or left out.  A copy
-counts once its votes cover enough of the template: all of a short phrase, most of a notice.
+begin; it counts only if the words themselves are equal, not just their hashes.  Diagonals that lie close together are
+one copy in which a few words were added or left out.  The words that a copy shares with its template then tell whether
+it is one: all words of a short phrase, most of a notice's.
 
 Words are the runs of ASCII letters (A-Z lower-cased), digits and non-ASCII characters.  A null or wordless text
 has no words and no labels.  Rows that repeat an id and a text get the same result each.
@@ -47,9 +48,8 @@ NOTICES = [
 
 PHRASE_WORDS, NOTICE_WORDS = 2, 4
 
-#: Share of a notice's word runs that a copy must hold: two changed words in the shortest long notice, at up to
-#: four runs each, still leave three fifths.
-COVERED = 0.6
+#: Share of a notice's words that a copy must hold.  Notices that differ in one word share less than that.
+COVERED = 0.7
 
 #: How far apart the diagonals of one copy may lie.
 NEIGHBOURS = 3
@@ -62,34 +62,36 @@ def _grams(words: Column, size: int) -> Column:
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    """``(gram, place, template, label, exact, n_grams)`` for every word run of every template."""
+    """``(gram, gram_words, place, template, label, exact, n_words)`` for every word run of every template."""
     texts = [(i, label, text.split(" "), exact, PHRASE_WORDS if exact else NOTICE_WORDS)
              for i, (label, text, exact) in enumerate([(*p, True) for p in PHRASES] + [(*n, False) for n in NOTICES])]
     rows = spark.createDataFrame(texts, "template int, label string, words array<string>, exact boolean, size int")
     grams = F.when(F.col("exact"), _grams(F.col("words"), PHRASE_WORDS)).otherwise(_grams(F.col("words"), NOTICE_WORDS))
-    return rows.withColumn("n_grams", F.size("words") - F.col("size") + 1) \
-        .select("template", "label", "exact", "n_grams", F.inline(grams).alias("place", "gram")) \
-        .where("place < n_grams")
+    return rows.withColumn("n_words", F.size("words")) \
+        .select("template", "label", "exact", "n_words", "words", "size", F.inline(grams).alias("place", "gram")) \
+        .where("place <= n_words - size").withColumn("gram_words", F.expr("slice(words, place + 1, size)")).drop("words")
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """One row per copy of a template: ``doc_id``, ``key`` (of the text), ``label``, ``exact`` (a phrase, word for
-    word), ``start`` (its first word) and ``coverage`` (share of the template's word runs present)."""
-    words = F.regexp_extract_all(_lower(F.col("text")), F.lit(WORD), F.lit(0))
+    word), ``start`` (its first word) and ``coverage`` (share of the template's words present)."""
+    cut = docs.select("doc_id", text_key("text").alias("key"),
+                      F.regexp_extract_all(_lower(F.col("text")), F.lit(WORD), F.lit(0)).alias("words"))
     # The one-element array makes the words a variable of the function, so that each text is cut once.
-    grams = F.flatten(F.transform(F.array(words), lambda w: F.concat(_grams(w, PHRASE_WORDS), _grams(w, NOTICE_WORDS))))
-    runs = docs.select("doc_id", text_key("text").alias("key"), F.inline(grams).alias("at", "gram"))
-    copy = ["doc_id", "key", "template", "label", "exact", "n_grams"]
+    grams = F.flatten(F.transform(F.array("words"), lambda w: F.concat(_grams(w, PHRASE_WORDS), _grams(w, NOTICE_WORDS))))
+    runs = cut.select("doc_id", "key", "words", F.inline(grams).alias("at", "gram"))
+    copy = ["doc_id", "key", "template", "label", "exact", "n_words"]
     # The templates are a fixed list, so their table may go to every task.
     diagonals = runs.join(F.broadcast(_templates(docs.sparkSession)), "gram") \
+        .where("slice(words, at + 1, size) = gram_words") \
         .groupBy(*copy, (F.col("at") - F.col("place")).alias("diagonal")) \
-        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"))
+        .agg(F.bit_or(F.expr("shiftleft(shiftleft(1L, size) - 1, place)")).alias("places"))
     along = W.partitionBy(*copy).orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > NEIGHBOURS)
     return diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")) \
         .withColumn("copy", F.sum("apart").over(along)) \
         .groupBy(*copy, "copy").agg(F.min("diagonal").alias("start"), F.bit_or("places").alias("places")) \
-        .withColumn("coverage", F.bit_count("places") / F.col("n_grams")) \
+        .withColumn("coverage", F.bit_count("places") / F.col("n_words")) \
         .where(F.col("coverage") >= F.when(F.col("exact"), 1.0).otherwise(COVERED)) \
         .select("doc_id", "key", "label", "exact", F.greatest("start", F.lit(0)).alias("start"), "coverage")
 

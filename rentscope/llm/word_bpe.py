@@ -16,7 +16,8 @@ import os
 import re
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -29,11 +30,11 @@ from rentscope.llm.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
-#: Distinct words whose ids a task remembers before it starts afresh; this bounds memory, not results.
-REMEMBERED_WORDS = 400_000
+#: Distinct words, and their characters, whose ids a task remembers before it starts afresh; this bounds memory, not results.
+REMEMBERED_WORDS, REMEMBERED_CHARS = 300_000, 6_000_000
 
 #: Characters of text whose new words are looked up together.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_000_000
 
 #: Texts whose characters all lie below this one are cut here; others by the tokenizer's own rules for all scripts.
 _FIRST_OTHER_SCRIPT = 0x180
@@ -205,26 +206,32 @@ class Encoder:
     def __init__(self, vocabulary: WordVocabulary):
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
+        self.known_chars = 0
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        out, group, size = [], [], 0
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        return list(self.encode_each(texts))
+
+    def encode_each(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The packed ids of one text after another, holding those of one group at a time."""
+        group, size = [], 0
         for text in texts:
             group.append(text or "")
             size += len(group[-1])
             if size > GROUP_CHARS:
-                out += self._encode_group(group)
+                yield from self._encode_group(group)
                 group, size = [], 0
-        return out + self._encode_group(group)
+        yield from self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> list[bytes]:
         v = self.vocabulary
         cut = [[v.cut(part) if k % 2 == 0 else [v.special[part]] for k, part in enumerate(v.splitter.split(text))]
                for text in texts]
         words = {w for parts in cut for part in parts[::2] for w in part}
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
-            self.known = {}
+        if len(self.known) + len(words) > REMEMBERED_WORDS or self.known_chars > REMEMBERED_CHARS:
+            self.known, self.known_chars = {}, 0
         new = [w for w in words if w not in self.known]
         if new:
+            self.known_chars += sum(map(len, new))
             self.known.update(zip(new, v.encode_words(new)))
         return [b"".join(pack(part) if k % 2 else b"".join(map(self.known.__getitem__, part))
                          for k, part in enumerate(parts)) for parts in cut]
@@ -241,18 +248,43 @@ def encode_column(text: Column, path: str) -> Column:
     return encode(text)
 
 
+class Decoder:
+    """Turns packed ids back into text: their tokens, special ones included, with a space between."""
+
+    def __init__(self, vocabulary: WordVocabulary):
+        self.tokens = np.array([vocabulary.tokens.get(i, "") for i in range(vocabulary.size)], dtype=object)
+
+    def decode(self, packed: bytes | None) -> str:
+        return " ".join(self.tokens[np.frombuffer(packed or b"", "<u4")])
+
+
 def decode_column(ids: Column, path: str) -> Column:
-    """The text of packed ids: their tokens, special ones included, with a space between."""
+    """The text of packed ids."""
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = WordVocabulary(path)
-        tokens = np.array([vocabulary.tokens.get(i, "") for i in range(vocabulary.size)], dtype=object)
+        decoder = Decoder(WordVocabulary(path))
         for packed in batches:
-            yield pd.Series([" ".join(tokens[np.frombuffer(p or b"", "<u4")]) for p in packed], dtype=object)
+            yield pd.Series([decoder.decode(p) for p in packed], dtype=object)
 
     return decode(ids)
 
 
+def digest_column(text: Column, path: str) -> Column:
+    """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of ``text``, encoded and decoded again in one step.
+
+    Ids and decoded texts never leave the step, so a task holds one vocabulary and one group of texts.
+    """
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        vocabulary = WordVocabulary(path)
+        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+        for texts in batches:
+            yield pd.DataFrame([(len(ids) // 4, sha256(ids).hexdigest(), sha256(decoder.decode(ids).encode()).hexdigest())
+                                for ids in encoder.encode_each(texts)], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest(text)
+
+
 def vocabulary_path(folder: str | None = None) -> str:
     """The vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
@@ -266,8 +298,5 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of the documents, with digests of their ids and of the text decoded from them."""
-    coded = encode_documents(read_table(spark, folder, "documents"), vocabulary_path())
-    return coded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    digests = digest_column(F.col("text"), vocabulary_path())
+    return read_table(spark, folder, "documents").select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")

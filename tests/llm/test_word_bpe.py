@@ -1,12 +1,13 @@
 """The word encoder against the tokenizer library, text for text."""
 
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
 
 from rentscope.llm import word_bpe
-from rentscope.llm.word_bpe import Encoder, WordVocabulary, encode_documents, vocabulary_path
+from rentscope.llm.word_bpe import Encoder, WordVocabulary, encode_documents, token_digests, vocabulary_path
 
 ODD_TEXTS = [None, "", " \n", "it's we'll THE End", "a" * 5000, "ab" * 3000 + " 12 ½", "<|endoftext|>x<|startoftext|>",
              "Ångström é ΣΑΣ İ 中文 \U0001f600", "a</w> </w>", "tab\tline\x0b\x1c\x85end"]
@@ -52,3 +53,13 @@ def test_documents_are_encoded_and_decoded(spark, vocabulary):
         assert np.frombuffer(rows[i].ids, "<u4").tolist() == want
         assert rows[i].decoded == vocabulary.whole.decode(want, skip_special_tokens=False)
     assert encode_documents(docs.limit(0), vocabulary_path()).count() == 0
+
+
+def test_digests_equal_those_of_the_library(spark, vocabulary, tmp_path):
+    texts = [*ODD_TEXTS, ODD_TEXTS[3]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "0 as n_tokens", "1 as digests")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    want = {(i, len(ids), sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
+             sha256(vocabulary.whole.decode(ids, skip_special_tokens=False).encode()).hexdigest())
+            for i, ids in enumerate(library_ids(vocabulary, texts))}
+    assert set(map(tuple, token_digests(spark, str(tmp_path)).collect())) == want

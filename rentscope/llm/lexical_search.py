@@ -32,7 +32,10 @@ SET_CHARS = 4_000_000
 #: Most postings and documents in a block, and ranges that are split in one step.
 BLOCK_POSTINGS, BLOCK_DOCS, SPLITS = 1_000_000, 10_000, 64
 
-#: Parts of a thousand by which a document's length counts: nine tenths follow the length, one tenth is fixed.
+#: Documents that one task searches.
+TASK_DOCS = 20_000
+
+#: Parts of a hundred by which a document's length counts: nine tenths follow the length, one tenth is fixed.
 LENGTH_SHARE = 90
 
 _NO_ID = -2**63
@@ -177,7 +180,8 @@ def _search_set(docs: DataFrame, items: dict[int | None, set[bytes]], k: int) ->
             yield pa.RecordBatch.from_arrays([pa.array([item_id] * len(ids), pa.int64()), pa.array(ids, pa.int64(), mask=ids == _NO_ID),
                                               pa.array(scores, pa.int64())], ["item_id", "doc_id", "score"])
 
-    return postings.mapInArrow(search, "item_id long, doc_id long, score long")
+    # Postings are small, but searching them takes long: their number decides how many tasks share the work.
+    return postings.repartition(-(-n_docs // TASK_DOCS) or 1).mapInArrow(search, "item_id long, doc_id long, score long")
 
 
 def search_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:

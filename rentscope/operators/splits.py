@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.session import checkpoint_root
@@ -27,26 +27,32 @@ def subject_first_dates(pairs: DataFrame, subject: str = "a_offer_id", date: str
     return pairs.groupBy(subject).agg(F.min(date).alias("first_dt"))
 
 
-def subject_positions(subjects: DataFrame, subject: str = "a_offer_id") -> DataFrame:
-    """Add ``position`` (0-based) in the order (first_dt nulls last, subject id)."""
-    checkpoint_root(subjects.sparkSession)
-    ordered = (subjects.orderBy(F.col("first_dt").asc_nulls_last(), F.col(subject).asc())
-               .withColumn("_part", F.spark_partition_id())
+def place_in_order(ordered: DataFrame, counted: Column | None = None) -> DataFrame:
+    """Add ``position``: how many rows come before each one in a sorted table (only rows where ``counted`` holds)."""
+    checkpoint_root(ordered.sparkSession)
+    counts = F.lit(1) if counted is None else counted.cast("int")
+    ordered = (ordered.withColumn("_counts", counts).withColumn("_part", F.spark_partition_id())
                .withColumn("_row", F.monotonically_increasing_id()))
     ordered = ordered.checkpoint(eager=True)
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    # One row per partition of the sorted subjects: bounded by the partition count.
-    rows = sorted(sizes.collect(), key=lambda r: r["_part"])
+    # One row per partition of the sorted table: bounded by the partition count.
+    sizes = sorted(ordered.groupBy("_part").agg(F.sum("_counts").alias("n")).collect())
     offsets, running = [], 0
-    for r in rows:
-        offsets.append((r["_part"], running, r["_first"]))
-        running += r["_n"]
-    offset_map = F.create_map(*[x for p, off, _ in offsets for x in (F.lit(p), F.lit(off))]) if offsets \
-        else F.create_map().cast("map<int,bigint>")
-    first_map = F.create_map(*[x for p, _, first in offsets for x in (F.lit(p), F.lit(first))]) if offsets \
-        else F.create_map().cast("map<int,bigint>")
-    position = F.element_at(offset_map, F.col("_part")) + (F.col("_row") - F.element_at(first_map, F.col("_part")))
-    return ordered.withColumn("position", position).drop("_part", "_row")
+    for r in sizes:
+        offsets += [F.lit(r["_part"]), F.lit(running)]
+        running += r["n"]
+    before = F.element_at(F.create_map(*offsets) if offsets else F.create_map().cast("map<int,bigint>"), F.col("_part"))
+    if counted is None:
+        first = F.shiftleft(F.col("_part").cast("long"), 33)  # row numbers restart there in every partition
+        inside = F.col("_row") - first
+    else:
+        inside = F.coalesce(F.sum("_counts").over(
+            Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return ordered.withColumn("position", (before + inside).cast("long")).drop("_counts", "_part", "_row")
+
+
+def subject_positions(subjects: DataFrame, subject: str = "a_offer_id") -> DataFrame:
+    """Add ``position`` (0-based) in the order (first_dt nulls last, subject id)."""
+    return place_in_order(subjects.orderBy(F.col("first_dt").asc_nulls_last(), F.col(subject).asc()))
 
 
 def assign_chronological(subjects: DataFrame, fractions: Sequence[float] = (0.8, 0.1),

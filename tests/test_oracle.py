@@ -3,11 +3,11 @@
 import pytest
 
 from compare import compare_frames, duckdb_result
-from rentscope.plans import baseline_jobs, pair_jobs, profile_jobs, store_jobs
+from rentscope.plans import baseline_jobs, market_jobs, pair_jobs, profile_jobs, store_jobs
 from rentscope.plans.oracle import ORACLE_SQL
 
 JOBS = {}
-for module in (pair_jobs, profile_jobs, baseline_jobs, store_jobs):
+for module in (pair_jobs, profile_jobs, baseline_jobs, market_jobs, store_jobs):
     for name in ORACLE_SQL:
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)

@@ -68,15 +68,14 @@ def latest_version(pairs: DataFrame) -> DataFrame:
     """Each comparable's most recent version: its whole pair row with the latest ``b_valid_from``.
 
     Ties go to the smallest ``a_offer_id``, then the earliest ``a_actual_dt``
-    and ``extract_month``; remaining ties are broken by the whole row.
+    and ``extract_month``; of rows still tied, the smallest is taken, column by column.  Nulls come last throughout.
     """
-    cols = [c for c in pairs.columns]
     key = sort_key(desc_time_key("b_valid_from") + asc_key("a_offer_id") + asc_key("a_actual_dt")
                    + asc_key("extract_month"))
     best = (pairs.where(F.col("b_offer_id").isNotNull())
             .groupBy("b_offer_id")
-            .agg(F.min(F.struct(key.alias("key"), F.struct(*cols).alias("row"))).alias("best")))
-    return best.select("best.row.*")
+            .agg(F.min(F.struct(key.alias("key"), sort_key([x for c in pairs.columns for x in asc_key(c)]).alias("row"))).alias("best")))
+    return best.select(*[F.col(f"best.row.k{2 * i + 1}").alias(c) for i, c in enumerate(pairs.columns)])
 
 
 def comparable_only_offers(pairs: DataFrame) -> DataFrame:

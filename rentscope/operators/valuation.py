@@ -84,6 +84,31 @@ def baseline_predict(pairs: DataFrame, agg: AggFn = "mean", k: int | None = None
     return aggregate_comparables(rows, agg, value)
 
 
+def for_every_price(pairs: DataFrame, predictions: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
+    """``predictions`` for every subject and price in ``pairs``, null where none of its rows was among those kept."""
+    cond = F.lit(True)
+    for k in keys:
+        cond &= F.col(k).isNotNull()
+    return pairs.where(cond).select(*keys).distinct().join(predictions, list(keys), "left")
+
+
+def error_by_segment(valuations: DataFrame, catalog: DataFrame, band: int = 16_000) -> DataFrame:
+    """``(dimension, segment, subjects, baseline_mape, corrected_mape)``: where each valuation fails.
+
+    ``valuations`` has ``a_offer_id``, ``a_price``, ``baseline`` and ``corrected``.  Every row with a price other than 0 falls
+    into one segment by district, one by rooms (both from the catalog, null being a segment too) and one by price band, which
+    is named by its lower end.  A valuation's error is the mean over the rows that it values.
+    """
+    flats = catalog.select(F.col("offer_id").alias("a_offer_id"), F.trim("region").alias("region"), F.col("rooms").cast("string").alias("rooms"))
+    low = (F.floor(F.col("a_price") / band) * band).cast("bigint").cast("string")
+    segments = {"region": F.col("region"), "rooms": F.col("rooms"), "price_band": low}
+    rows = valuations.where("a_price != 0").join(flats, "a_offer_id", "left")
+    dealt = rows.select(percentage_error("a_price", "baseline").alias("b"), percentage_error("a_price", "corrected").alias("c"),
+                        F.inline(F.array(*[F.struct(F.lit(name).alias("dimension"), s.alias("segment")) for name, s in segments.items()])))
+    return dealt.groupBy("dimension", "segment").agg(
+        F.count("*").alias("subjects"), F.avg("b").alias("baseline_mape"), F.avg("c").alias("corrected_mape"))
+
+
 def with_ape(predictions: DataFrame, actual: str = "a_price", target: str = "target_price") -> DataFrame:
     return predictions.withColumn("ape", percentage_error(actual, target))
 

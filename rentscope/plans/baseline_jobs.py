@@ -80,7 +80,7 @@ def _mape_by_split(spark: SparkSession, split_pairs: DataFrame) -> DataFrame:
 
 
 def baseline_valuation(spark: SparkSession, root: str) -> DataFrame:
-    """The baseline job end to end, writing its intermediate tables.
+    """The baseline job end to end, writing its intermediate tables: one row per test subject and price.
 
     Load, clean under the baseline policy, add gaps, split by time, value
     test flats from their three closest comparables and score.  The cleaned
@@ -92,7 +92,7 @@ def baseline_valuation(spark: SparkSession, root: str) -> DataFrame:
     split_pairs.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/split_pairs")
     written = spark.read.parquet(f"{out_dir}/split_pairs")
     test = written.where(F.col("split") == "test")
-    preds = V.baseline_predict(test, "mean", k=3, sort_by=[AREA_GAP])
+    preds = V.for_every_price(test, V.baseline_predict(test, "mean", k=3, sort_by=[AREA_GAP]))
     preds = preds.withColumn("ape", percentage_error("a_price", "target_price"))
     preds.write.mode("overwrite").parquet(f"{out_dir}/test_predictions")
     _mape_by_split(spark, written).write.parquet(f"{out_dir}/mape")
@@ -238,7 +238,9 @@ FROM names n LEFT JOIN preds p USING (split) GROUP BY n.split"""
 BASELINE_VALUATION_SQL = PREPARED_PREFIX + """,
 preds AS (""" + _top_k_sql("split = 'test'", "area_total_diff ASC NULLS LAST", 3) + f"""
 )
-SELECT a_offer_id, a_price, target_price, {APE_SQL} AS ape FROM preds"""
+SELECT a_offer_id, a_price, target_price, {APE_SQL} AS ape
+FROM (SELECT DISTINCT a_offer_id, a_price FROM split_gaps WHERE split = 'test' AND a_price IS NOT NULL)
+LEFT JOIN preds USING (a_offer_id, a_price)"""
 
 ERROR_DISTRIBUTION_SQL = PREPARED_PREFIX + """,
 preds AS (""" + _top_k_sql("split = 'test'", "area_total_diff ASC NULLS LAST", 3) + f"""

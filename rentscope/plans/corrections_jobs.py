@@ -17,6 +17,7 @@ from rentscope.operators import valuation as V
 from rentscope.operators.cleaning import filter_caps
 from rentscope.operators.splits import random_holdout as holdout
 from rentscope.operators.tuning import draw_trials, tune
+from rentscope.plans.baseline_jobs import baseline_valuation
 from rentscope.plans.output import publish
 from rentscope.plans.pipeline import CORRECTIONS, pipeline_for
 from rentscope.session import new_work_dir
@@ -120,6 +121,11 @@ def score_corrections(spark: SparkSession, root: str) -> DataFrame:
                            "price_corrected double")
 
 
+def _valued(model: M.CorrectionModel, pairs: DataFrame) -> DataFrame:
+    """Every subject and price of ``pairs``, valued from the subject's eight least corrected comparables."""
+    return V.for_every_price(pairs, M.least_corrected_value(model.score(pairs), 8))
+
+
 def corrected_valuation(spark: SparkSession, root: str) -> DataFrame:
     """The corrected valuation end to end: eight least-corrected test comparables per flat.
 
@@ -129,8 +135,7 @@ def corrected_valuation(spark: SparkSession, root: str) -> DataFrame:
     model = fitted_model(spark, root)
     out_dir = new_work_dir(spark, "corrected_valuation")
     model.importance().write.mode("overwrite").parquet(f"{out_dir}/importance")
-    scored = model.score(_part(_splits(spark, root), "test"))
-    preds = M.least_corrected_value(scored, 8)
+    preds = _valued(model, _part(_splits(spark, root), "test"))
     preds.write.mode("overwrite").parquet(f"{out_dir}/test_predictions")
     result = spark.read.parquet(f"{out_dir}/test_predictions")
     V.mape(result).write.parquet(f"{out_dir}/test_mape")
@@ -144,15 +149,23 @@ def corrected_test_mape(spark: SparkSession, root: str) -> DataFrame:
 
 def subject_mape_by_split_corrected(spark: SparkSession, root: str) -> DataFrame:
     """MAPE of the corrected valuation in each split, with the model fitted on train only."""
-    splits = _splits(spark, root).where("a_price is not null")
+    splits, model = _splits(spark, root), fitted_model(spark, root)
     scored = None
     for split in ["train", "validation", "test"]:
-        preds = M.least_corrected_value(fitted_model(spark, root).score(_part(splits, split)), 8)
-        row = V.mape(preds).select(F.lit(split).alias("split"), "mape", "subjects", "skipped")
+        row = V.mape(_valued(model, _part(splits, split))).select(F.lit(split).alias("split"), "mape", "subjects", "skipped")
         scored = row if scored is None else scored.unionByName(row)
     return scored
 
 
+def error_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Test errors of the baseline and the corrected valuation by district, rooms and price band."""
+    keys = ["a_offer_id", "a_price"]
+    both = baseline_valuation(spark, root).select(*keys, F.col("target_price").alias("baseline")) \
+        .join(corrected_valuation(spark, root).select(*keys, F.col("target_price").alias("corrected")), keys)
+    return publish(V.error_by_segment(both, pipeline_for(spark, root).catalog),
+                   "dimension string, segment string, subjects bigint, baseline_mape double, corrected_mape double")
+
+
 def random_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Subjects assigned at random (seed 42) to train, validation and test, about 80/10/10."""
     return publish(holdout(pipeline_for(spark, root).clean(CORRECTIONS), seed=42), "a_offer_id bigint, split string")

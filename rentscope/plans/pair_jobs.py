@@ -203,7 +203,7 @@ LATEST_VERSION_SQL = LOADED_PAIRS_CTE + f"""
 SELECT * EXCLUDE (rk) FROM (
   SELECT *, row_number() OVER (PARTITION BY b_offer_id ORDER BY b_valid_from DESC NULLS LAST,
          a_offer_id ASC NULLS LAST, a_actual_dt ASC NULLS LAST, extract_month ASC NULLS LAST,
-         {", ".join(c + " ASC NULLS FIRST" for c in LOADED_COLUMNS)}) AS rk
+         {", ".join(c + " ASC NULLS LAST" for c in LOADED_COLUMNS)}) AS rk
   FROM loaded WHERE b_offer_id IS NOT NULL
 ) WHERE rk = 1"""
 

@@ -12,6 +12,7 @@ from rentscope.plans.output import publish
 from rentscope.plans.pipeline import BASELINE, pipeline_for
 from rentscope.plans.sql import CATALOG_PREFIX, LOADED_PAIRS_CTE, PREPARED_PREFIX
 from rentscope.schema import LOADED_PAIR_SCHEMA
+from rentscope.session import new_work_dir
 
 FENCES_VIEW = "measure string, q1 double, q3 double, lower_fence double, upper_fence double, outliers bigint"
 PROFILE_VIEW = "column string, nulls bigint, pct double"
@@ -82,9 +83,11 @@ def exclude_outlier_values(spark: SparkSession, root: str) -> DataFrame:
 
     The outlier values are exactly the gaps outside the fences, so a row's
     gap is one of them iff it lies outside the fences: a filter, no join.
+    How many subjects there are before and after is written to the shared folder.
     """
     pairs = _pairs(spark, root)
     kept = pairs.where(abs_gap("a_price", "b_price").isNull() | ~_gap_outside(spark, root))
+    subjects_before_after_outliers(spark, root).write.parquet(f"{new_work_dir(spark, 'exclude_outlier_values')}/subjects")
     return publish(kept, "a_offer_id bigint, b_offer_id bigint, a_actual_dt timestamp_ntz, "
                          "b_valid_from timestamp_ntz, b_valid_to timestamp_ntz, extract_month date, a_price double, "
                          "b_price double, price_coeff double")

@@ -1,12 +1,15 @@
-"""Price histories and matched comparables on made-up listings."""
+"""Price histories, matched comparables and valuations by segment on made-up listings."""
 
 import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentscope.operators import market
+from rentscope.operators.catalog import latest_version
 from rentscope.operators.market import match_comparables, price_history
+from rentscope.operators.valuation import baseline_predict, error_by_segment, for_every_price
 
 
 def day(n):
@@ -56,3 +59,24 @@ def test_matches_equal_a_comparison_of_all_flats(spark, monkeypatch):
     assert len(expected) > 300
     assert sorted(map(tuple, match_comparables(asked, catalog, prices).collect())) == expected
     assert match_comparables(asked.limit(0), catalog, prices).count() == match_comparables(asked, catalog, prices.limit(0)).count() == 0
+
+
+def test_every_price_is_valued_and_segments_add_up(spark):
+    pairs = spark.createDataFrame([(1, 50.0, 40.0), (1, 50.0, 60.0), (1, 70.0, 900.0), (2, None, 1.0), (3, 0.0, 1.0), (4, 33_000.0, 32_000.0)],
+                                  "a_offer_id long, a_price double, b_price double")
+    kept = baseline_predict(pairs.where("b_price != 900"))
+    valued = for_every_price(pairs, kept)
+    assert sorted(map(tuple, valued.collect()), key=str) == [(1, 50.0, 50.0), (1, 70.0, None), (3, 0.0, 1.0), (4, 33_000.0, 32_000.0)]
+    catalog = spark.createDataFrame([(1, " North", 2), (4, "North ", None)], "offer_id long, region string, rooms int")
+    both = valued.withColumnRenamed("target_price", "baseline").withColumn("corrected", F.col("a_price") * 1.5)
+    got = {r[:2]: r[2:] for r in map(tuple, error_by_segment(both, catalog).collect())}
+    error = pytest.approx(100 / 33)
+    assert got == {("region", "North"): (3, pytest.approx(50 / 33), 50.0), ("rooms", "2"): (2, 0.0, 50.0), ("rooms", None): (1, error, 50.0),
+                   ("price_band", "0"): (2, 0.0, 50.0), ("price_band", "32000"): (1, error, 50.0)}
+
+
+def test_nulls_lose_among_tied_versions(spark):
+    rows = [(1, day(1), 7, None, None, None, 5), (1, day(1), 7, None, None, 3.0, None), (1, day(0), 7, None, None, 1.0, 1)]
+    pairs = spark.createDataFrame(rows, "b_offer_id long, b_valid_from timestamp_ntz, a_offer_id long, a_actual_dt timestamp_ntz, "
+                                        "extract_month date, b_quality double, b_floor int")
+    assert list(map(tuple, latest_version(pairs).collect())) == [rows[1]]

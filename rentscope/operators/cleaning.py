@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentscope.functions.columns import abs_gap, keyword_flag
 from rentscope.operators.catalog import build_catalog
-from rentscope.operators.imputation import backfill_from_catalog, fit_policy
+from rentscope.operators.imputation import FittedPolicy, backfill_from_catalog, fit_policy
 from rentscope.schema import LIST_TEXT_COLUMNS, PAIR_DATES, ROLES
 from rentscope.sources.config import ColumnPolicy, Flag
 
@@ -52,17 +52,18 @@ def clean_columns(policy: ColumnPolicy, flags: Sequence[Flag]) -> list[str]:
 
 
 def clean_pairs(pairs: DataFrame, policy: ColumnPolicy, flags: Sequence[Flag],
-                catalog: DataFrame | None = None, prefilled: bool = False) -> DataFrame:
+                catalog: DataFrame | None = None, prefilled: bool = False, unknown: FittedPolicy | None = None) -> DataFrame:
     """Loaded pairs cleaned by ``policy``.
 
     Fills the catalog (statistics from the whole input, each flat once),
     backfills null cells of kept attributes from the same flat's filled
     record, adds the keyword flags and projects the policy's columns.
-    ``prefilled`` says that ``catalog`` is already filled by this policy.
+    ``prefilled`` says that ``catalog`` is already filled by this policy;
+    ``unknown`` fills flats that the catalog doesn't hold.
     """
     catalog = catalog if catalog is not None else build_catalog(pairs)
     filled = catalog if prefilled else fit_policy(catalog, policy)[1]
-    filled_pairs = backfill_from_catalog(pairs, filled, policy)
+    filled_pairs = backfill_from_catalog(pairs, filled, policy, unknown)
     flagged = keyword_flags(filled_pairs, flags)
     return flagged.select(*clean_columns(policy, flags))
 

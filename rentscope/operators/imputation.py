@@ -10,7 +10,8 @@ are joined back as a small keyed table that adaptive execution may broadcast.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,41 @@ class FittedPolicy:
                 out = out.unionByName(g)
         return out
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write rules and statistics under ``folder``, for :func:`load_policy`."""
+        about = {"name": self.policy.name, "rules": [asdict(r) for r in self.policy.rules], "scalars": self.scalars}
+        spark.createDataFrame([(json.dumps(about),)], "about string").write.text(f"{folder}/about")
+        for attribute, table in self.group_tables.items():
+            table.write.parquet(f"{folder}/groups/{attribute}")
+
+    def fill(self, rows: DataFrame, prefix: str, where: Column) -> DataFrame:
+        """Fill null cells of one role by the rules, in their order, in the rows where ``where`` holds.
+
+        The statistics are those that the policy was fitted with: ``rows`` add nothing to them.
+        """
+        for rule in self.policy.rules:
+            if rule.rule in ("keep", "delete"):
+                continue
+            current, kind = F.col(prefix + rule.attribute), ATTRIBUTE_TYPES[rule.attribute]
+            if rule.rule == "group_mean":
+                table = self.group_tables[rule.attribute].toDF("_group_value", "_group_stat")
+                joined = rows.join(table, F.col(prefix + rule.group_column).cast("double") == F.col("_group_value"), "left")
+                value = F.coalesce(current, F.col("_group_stat").cast(kind))
+            else:
+                joined = rows
+                base = {rule.base_column: F.col(prefix + rule.base_column)} if rule.base_column else {}
+                value = _fill_expr(rule, current, self.scalars, base)
+            rows = joined.withColumn(prefix + rule.attribute, F.when(where, value).otherwise(current)).select(*rows.columns)
+        return rows
+
+
+def load_policy(spark: SparkSession, folder: str) -> FittedPolicy:
+    """The statistics that :meth:`FittedPolicy.save` wrote under ``folder``."""
+    about = json.loads(spark.read.text(f"{folder}/about").first()[0])
+    policy = ColumnPolicy(about["name"], tuple(FillRule(**r) for r in about["rules"]))
+    tables = {r.attribute: spark.read.parquet(f"{folder}/groups/{r.attribute}") for r in policy.rules if r.rule == "group_mean"}
+    return FittedPolicy(policy, about["scalars"], tables)
+
 
 def _mode_and_median(catalog: DataFrame, mode_cols: list[str], median_cols: list[str]) -> dict[str, float]:
     """Exact mode (smallest on a tie) and interpolated median from per-value counts."""
@@ -159,9 +195,12 @@ def fill_statistics(catalog: DataFrame, policy: ColumnPolicy) -> DataFrame:
     return fitted.statistics(catalog.sparkSession)
 
 
-def backfill_from_catalog(pairs: DataFrame, filled_catalog: DataFrame, policy: ColumnPolicy) -> DataFrame:
+def backfill_from_catalog(pairs: DataFrame, filled_catalog: DataFrame, policy: ColumnPolicy,
+                          unknown: FittedPolicy | None = None) -> DataFrame:
     """Fill null cells of non-deleted attributes, per role, from the same flat's catalog record.
 
+    Flats that the catalog doesn't know, as in pairs that came after it, are filled by the rules of ``unknown``, if given.
+
     Present values never change and the row count is kept: the catalog has
     exactly one row per ``offer_id``, so each left join matches at most once.
     """
@@ -172,6 +211,8 @@ def backfill_from_catalog(pairs: DataFrame, filled_catalog: DataFrame, policy: C
                                      *[F.col(a).alias(f"_{prefix}{a}") for a in attrs])
         out = out.join(side, F.col(prefix + "offer_id") == F.col(f"_{prefix}id"), "left")
         out = out.withColumns({prefix + a: F.coalesce(F.col(prefix + a), F.col(f"_{prefix}{a}")) for a in attrs})
+        if unknown is not None:
+            out = unknown.fill(out, prefix, F.col(f"_{prefix}id").isNull())
         out = out.drop(f"_{prefix}id", *[f"_{prefix}{a}" for a in attrs])
     return out.select(*pairs.columns)
 

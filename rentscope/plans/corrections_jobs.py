@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from rentscope.operators import corrections as M
 from rentscope.operators import valuation as V
+from rentscope.operators.appraiser import fit_appraiser, load_appraiser
+from rentscope.operators.backtest import rolling_backtest as backtest
 from rentscope.operators.cleaning import filter_caps
 from rentscope.operators.splits import random_holdout as holdout
 from rentscope.operators.tuning import draw_trials, tune
@@ -22,6 +24,8 @@ from rentscope.plans.output import publish
 from rentscope.plans.pipeline import CORRECTIONS, pipeline_for
 from rentscope.session import new_work_dir
 
+VALUATION_VIEW = "a_offer_id bigint, a_price double, target_price double, mean_correction_coeff double"
+
 _MODELS: dict[tuple, M.CorrectionModel] = {}
 
 # The reduced model input: ids, prices and 20 attributes per role.
@@ -139,7 +143,7 @@ def corrected_valuation(spark: SparkSession, root: str) -> DataFrame:
     preds.write.mode("overwrite").parquet(f"{out_dir}/test_predictions")
     result = spark.read.parquet(f"{out_dir}/test_predictions")
     V.mape(result).write.parquet(f"{out_dir}/test_mape")
-    return publish(result, "a_offer_id bigint, a_price double, target_price double, mean_correction_coeff double")
+    return publish(result, VALUATION_VIEW)
 
 
 def corrected_test_mape(spark: SparkSession, root: str) -> DataFrame:
@@ -166,6 +170,24 @@ def error_by_segment(spark: SparkSession, root: str) -> DataFrame:
                    "dimension string, segment string, subjects bigint, baseline_mape double, corrected_mape double")
 
 
+def value_new_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The flats of the latest extract, valued by a model that was fitted on all earlier ones, saved and loaded again."""
+    p = pipeline_for(spark, root)
+    latest = p.pairs.agg(F.max("extract_month")).first()[0]
+    past, new = p.pairs.where(F.col("extract_month") < F.lit(latest)), p.pairs.where(F.col("extract_month") == F.lit(latest))
+    if past.isEmpty():
+        return spark.createDataFrame([], VALUATION_VIEW)
+    folder = f"{new_work_dir(spark, 'appraiser')}/saved"
+    fit_appraiser(past, p.policy(CORRECTIONS), p.flags).save(folder)
+    return publish(load_appraiser(spark, folder).value(new), VALUATION_VIEW)
+
+
+def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Baseline and corrected errors month by month, each model knowing only earlier months."""
+    return publish(backtest(pipeline_for(spark, root).clean(CORRECTIONS)),
+                   "month date, subjects bigint, baseline_mape double, corrected_mape double")
+
+
 def random_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Subjects assigned at random (seed 42) to train, validation and test, about 80/10/10."""
     return publish(holdout(pipeline_for(spark, root).clean(CORRECTIONS), seed=42), "a_offer_id bigint, split string")

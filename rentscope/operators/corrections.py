@@ -38,6 +38,9 @@ DEFAULT_PARAMS = {"iterations": 100, "learning_rate": 0.1, "depth": 6, "subsampl
 SEED = 42
 PATIENCE = 30
 
+# Training pairs per task.  Every tree level is a job of its own, so smaller tasks cost more than they save.
+TASK_ROWS = 40_000
+
 
 def label_column(df: DataFrame) -> DataFrame:
     """Add ``label = a_price / b_price`` (null when undefined)."""
@@ -165,11 +168,16 @@ def fit_features(train: DataFrame, subset: list[str] | None = None) -> PairFeatu
 
 
 def labelled_vectors(inputs: PairFeatures, pairs: DataFrame, out_of_fold: bool = False) -> DataFrame:
-    """``(features, label)`` of the pairs with a defined label, cached in partitions that Spark sizes by their bytes."""
+    """``(features, label)`` of the pairs with a defined label, cached in partitions of even size."""
     rows = label_column(pairs).where(F.col("label").isNotNull())
     return inputs.prepare(rows, out_of_fold).select("features", "label").hint("rebalance").cache()
 
 
+def in_large_tasks(vectors: DataFrame) -> DataFrame:
+    """Cached vectors in as few partitions as ``TASK_ROWS`` allows."""
+    return vectors.coalesce(-(-vectors.count() // TASK_ROWS) or 1)
+
+
 def first_trees(model: GBTRegressionModel, n: int) -> GBTRegressionModel:
     """The model of the first ``n`` trees: boosting builds each tree from those before it, so this is the shorter fit."""
     if n >= model.getNumTrees:
@@ -240,7 +248,7 @@ def _regressor(params: dict, rounds: int, validation_col: str | None = None) ->
                        stepSize=float(p["learning_rate"]), maxDepth=int(p["depth"]),
                        subsamplingRate=float(p["subsample"]), featureSubsetStrategy=strategy,
                        minInstancesPerNode=int(p["min_data_in_leaf"]), seed=SEED, maxBins=32,
-                       cacheNodeIds=True, checkpointInterval=10, validationTol=0.0)
+                       checkpointInterval=10, validationTol=0.0)
     if validation_col:
         reg = reg.setValidationIndicatorCol(validation_col)
     return reg
@@ -295,6 +303,7 @@ def fit_vectors(inputs: PairFeatures, train: DataFrame, validation: DataFrame |
     checkpoint_root(train.sparkSession)
     p = {**DEFAULT_PARAMS, **(params or {})}
     rounds = int(p["iterations"])
+    train, validation = in_large_tasks(train), in_large_tasks(validation) if validation is not None else None
     curve: list[float] = []
     best = last = None
     if early_stopping == "builtin" and validation is not None:

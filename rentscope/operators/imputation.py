@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentscope.functions.columns import safe_ratio
+from rentscope.operators.quantiles import exact_quantiles
 from rentscope.schema import ATTRIBUTE_TYPES, COMPARABLE, ROLES, SUBJECT
 from rentscope.sources.config import ColumnPolicy, FillRule
 
@@ -96,17 +97,11 @@ def _mode_and_median(catalog: DataFrame, mode_cols: list[str], median_cols: list
         F.struct(F.lit(c).alias("attribute"), F.col(c).cast("double").alias("value")) for c in wanted
     ]))).where(F.col("value").isNotNull())
     counts = stacked.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("n"))
-    stats = counts.groupBy("attribute").agg(
-        F.min_by("value", F.struct(-F.col("n"), F.col("value"))).alias("mode"),
-        F.percentile("value", F.lit(0.5), F.col("n")).alias("median"),
-    ).collect()
-    found = {r["attribute"]: r for r in stats}
-    out: dict[str, float | None] = {}
-    for c in mode_cols:
-        out[c] = found[c]["mode"] if c in found else None
-    for c in median_cols:
-        out[c] = found[c]["median"] if c in found else None
-    return out
+    mode = F.min_by("value", F.struct(-F.col("n"), F.col("value")))
+    modes = dict(map(tuple, counts.where(F.col("attribute").isin(mode_cols)).groupBy("attribute").agg(mode).collect()))
+    of_medians = counts.where(F.col("attribute").isin(median_cols))
+    medians = {r[0]: r[1][0] for r in exact_quantiles(of_medians, [0.5], "attribute").collect()} if median_cols else {}
+    return {c: modes.get(c) for c in mode_cols} | {c: medians.get(c) for c in median_cols}
 
 
 def _fill_expr(rule: FillRule, current: Column, scalars: dict, catalog_cols: dict[str, Column]) -> Column:

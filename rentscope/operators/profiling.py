@@ -4,8 +4,8 @@ Each measure is computed at its own grain (distinct flat-price records for
 prices, pair rows for gaps, flats for attributes).  Wide profiles are a
 single aggregation over all columns, unpivoted afterwards.  Exact medians,
 quartiles and modes are taken from per-value counts, which Spark reduces
-map-side, so the final step sees one row per distinct value rather than
-every row.
+map-side; ranks are then found over ranges of the sorted values, so no task
+holds all of them.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentscope.functions.columns import abs_gap, equal_width_bin, round_half_even, safe_ratio, text_value
+from rentscope.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 
@@ -45,11 +46,9 @@ def summary_stats(values: DataFrame, by: str = "measure", value: str = "value")
     moments = values.groupBy(by).agg(F.count(value).alias("n"), F.avg(value).alias("mean"),
                                      F.stddev_samp(value).alias("stddev"))
     freq = value_frequencies(values, by, value)
-    shape = freq.groupBy(by).agg(
-        F.percentile(value, F.lit(0.5), F.col("n")).alias("median"),
-        F.min_by(value, F.struct(-F.col("n"), F.col(value))).alias("mode"),
-    )
-    return moments.join(shape, by, "left").select(by, "n", "mean", "median", "stddev", "mode")
+    modes = freq.groupBy(by).agg(F.min_by(value, F.struct(-F.col("n"), F.col(value))).alias("mode"))
+    medians = exact_quantiles(freq, [0.5], by, value).select(by, F.col("quantiles")[0].alias("median"))
+    return moments.join(modes, by, "left").join(medians, by, "left").select(by, "n", "mean", "median", "stddev", "mode")
 
 
 def _fences(q1: Column, q3: Column) -> tuple[Column, Column]:
@@ -60,8 +59,8 @@ def _fences(q1: Column, q3: Column) -> tuple[Column, Column]:
 def iqr_fences(values: DataFrame, by: str = "measure", value: str = "value") -> DataFrame:
     """Interpolated quartiles, 1.5 IQR fences and the count of values strictly outside them."""
     freq = value_frequencies(values, by, value)
-    q = freq.groupBy(by).agg(F.percentile(value, F.array(F.lit(0.25), F.lit(0.75)), F.col("n")).alias("q"))
-    q = q.select(by, F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+    q = exact_quantiles(freq, [0.25, 0.75], by, value) \
+        .select(by, F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("q3"))
     lower, upper = _fences(F.col("q1"), F.col("q3"))
     fences = q.select(by, "q1", "q3", lower.alias("lower_fence"), upper.alias("upper_fence"))
     return _count_outliers(freq, fences, by, value)

@@ -28,9 +28,9 @@ def subject_first_dates(pairs: DataFrame, subject: str = "a_offer_id", date: str
 
 
 def place_in_order(ordered: DataFrame, counted: Column | None = None) -> DataFrame:
-    """Add ``position``: how many rows come before each one in a sorted table (only rows where ``counted`` holds)."""
+    """Add ``position``: how many rows come before each one in a sorted table, or what ``counted`` adds up to there."""
     checkpoint_root(ordered.sparkSession)
-    counts = F.lit(1) if counted is None else counted.cast("int")
+    counts = F.lit(1) if counted is None else counted.cast("long")
     ordered = (ordered.withColumn("_counts", counts).withColumn("_part", F.spark_partition_id())
                .withColumn("_row", F.monotonically_increasing_id()))
     ordered = ordered.checkpoint(eager=True)

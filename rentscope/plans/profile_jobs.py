@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rentscope.functions.columns import abs_gap, equal_width_bin, keyword_flag, round_half_even
 from rentscope.operators import drift as D
 from rentscope.operators import profiling as P
+from rentscope.operators.drift_store import distances, store_summaries
 from rentscope.plans.output import publish
 from rentscope.plans.pipeline import BASELINE, pipeline_for
 from rentscope.plans.sql import CATALOG_PREFIX, LOADED_PAIRS_CTE, PREPARED_PREFIX
@@ -224,6 +225,15 @@ def psi_quantile_edges(spark: SparkSession, root: str) -> DataFrame:
     return publish(D.psi_quantile_bins(samples, "value", "sample", feature="feature"), "feature string, psi double")
 
 
+def drift_between_months(spark: SparkSession, root: str) -> DataFrame:
+    """How far apart every two extracts' values lie, column by column, told from stored summaries alone."""
+    store = f"{new_work_dir(spark, 'drift_between_months')}/summaries"
+    found = distances(store_summaries(_pairs(spark, root), store))
+    return publish(found.withColumnsRenamed({"earlier": "earlier_month", "later": "later_month"}),
+                   "column_name string, earlier_month date, later_month date, distance double, earlier_values bigint, "
+                   "later_values bigint")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _MEASURES_CTE = """,

@@ -10,7 +10,6 @@ order wins.  Without any labelled text every answer is ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import reduce
 from itertools import chain
@@ -24,9 +23,9 @@ from rentscope.llm.tables import in_fold, read_table, stored, text_key
 
 UNDETERMINED = "und"
 
-#: The dictionaries are cut from about this many labelled texts a language, with this many bytes from each text
-#: and in all.  More would not fit the dictionary.
-SAMPLE_TEXTS, TEXT_BYTES, DICTIONARY_BYTES = 400, 256, 65_536
+#: The dictionaries are cut from about this many labelled texts a language: a passage of this many characters from
+#: anywhere in each text, and this many bytes in all.
+SAMPLE_TEXTS, PASSAGE, DICTIONARY_BYTES = 256, 1_024, 262_144
 
 #: Languages whose dictionaries a task holds at a time; more are tried in several sets, one after another.
 LANGUAGES = 200
@@ -37,22 +36,21 @@ BLOCK_BYTES = 4_096
 #: Share by which the best language must beat the next for the answer to be accepted.
 MARGIN = 0.02
 
-_LETTER = re.compile(r"[^\W\d_]")
-
-
 def language_dictionaries(labelled: DataFrame) -> Iterator[dict[str, bytes]]:
     """Dictionary content per language from the non-null ``lang`` and ``text`` of ``labelled``, in sets of ``LANGUAGES``.
 
-    The sample is drawn by a hash of the text, so it depends neither on the order of rows nor on partitions.
+    Texts and the places of their passages are drawn by a hash of the text, so they depend neither on the order of rows
+    nor on partitions, and no heading that many texts share fills the dictionary.
     """
     labelled = labelled.select("lang", "text").where("lang is not null and length(text) > 0")
     sizes = [(r[0], r[1]) for r in labelled.groupBy("lang").count().orderBy("lang").collect()]
     buckets = 1 << 30
+    place = F.pmod(F.xxhash64("text", F.lit("place")), F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1).cast("int") + 1
     for i in range(0, len(sizes), LANGUAGES):
         shares = F.create_map(*[F.lit(x) for lang, n in sizes[i:i + LANGUAGES] for x in (lang, min(buckets, 2 * SAMPLE_TEXTS * buckets // n))])
         drawn = labelled.withColumn("draw", F.xxhash64("text")).where(F.pmod("draw", F.lit(buckets)) < F.try_element_at(shares, F.col("lang")))
         # About twice the wanted number is left for each language, whatever the size of the table.
-        sample = drawn.select("lang", "draw", F.substring("text", 1, TEXT_BYTES).alias("text")).distinct() \
+        sample = drawn.select("lang", "draw", F.substring("text", place, PASSAGE).alias("text")).distinct() \
             .groupBy("lang").agg(F.slice(F.array_sort(F.collect_list(F.struct("draw", "text"))), 1, SAMPLE_TEXTS)["text"].alias("texts"))
         yield {r.lang: "\n".join(r.texts).encode()[-DICTIONARY_BYTES:] for r in sample.collect()}
 
@@ -60,7 +58,7 @@ def language_dictionaries(labelled: DataFrame) -> Iterator[dict[str, bytes]]:
 class LanguageModel:
     """Compressors of all languages."""
 
-    def __init__(self, dictionaries: dict[str, bytes], level: int = 1):
+    def __init__(self, dictionaries: dict[str, bytes], level: int = 3):
         self.compressors = {}
         for lang, content in sorted(dictionaries.items()):
             data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -69,7 +67,7 @@ class LanguageModel:
 
     def nearest(self, text: str | None) -> list[dict[str, int | str]]:
         """The two languages that make the text smallest, with its size; none for a text without letters."""
-        if not text or not _LETTER.search(text):
+        if not any(map(str.isalpha, text or "")):
             return []
         data = text.encode("utf-8", "replace")
         blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]

@@ -8,6 +8,8 @@ value with it reuse one fit.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from rentscope.operators.tuning import draw_trials, tune
 from rentscope.plans.baseline_jobs import baseline_valuation
 from rentscope.plans.output import publish
 from rentscope.plans.pipeline import CORRECTIONS, pipeline_for
-from rentscope.session import new_work_dir
+from rentscope.session import checkpoint_root, new_work_dir
 
 VALUATION_VIEW = "a_offer_id bigint, a_price double, target_price double, mean_correction_coeff double"
 
@@ -193,35 +195,54 @@ def random_holdout(spark: SparkSession, root: str) -> DataFrame:
     return publish(holdout(pipeline_for(spark, root).clean(CORRECTIONS), seed=42), "a_offer_id bigint, split string")
 
 
+def _search_folder(spark: SparkSession, root: str, trials: list[dict]) -> str:
+    p = pipeline_for(spark, root)
+    content = p.pairs.agg(F.count("*"), F.sum(F.xxhash64(*p.pairs.columns).cast("decimal(38,0)"))).first()
+    about = repr((tuple(content), p.policy(CORRECTIONS), p.flags, trials))
+    return f"{checkpoint_root(spark)}/rentscope-work/tune_corrections/{sha256(about.encode()).hexdigest()}"
+
+
 def tune_corrections(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """30 seeded random trials over the tuning space, each scored by validation MAPE at k = 12.
 
-    Trials are written to ``folder`` (a new shared one by default); naming the folder of an earlier search continues it.
+    Trials are written to ``folder``, by default one that belongs to the data and the search space: a search of the same
+    data goes on where an earlier one stopped.
     """
     p = pipeline_for(spark, root)
     clean = p.clean(CORRECTIONS)
     split = clean.join(holdout(clean, seed=42), "a_offer_id", "inner")
     trials = draw_trials(p.tables.search_space(), n_trials=30, seed=42)
-    return publish(tune(split, trials, folder or new_work_dir(spark, "tune_corrections"), k=12),
+    return publish(tune(split, trials, folder or _search_folder(spark, root, trials), k=12),
                    "trial int, iterations int, learning_rate double, depth int, subsample double, "
                    "colsample_bylevel double, min_data_in_leaf int, mape double, best boolean")
 
 
-# Variants of the corrected valuation: feature subsets, k and training-only caps.
+# Parameters that earlier searches found best, on all and on the reduced features.
+FIRST_TUNED = {"iterations": 199, "learning_rate": 0.0170, "depth": 8, "subsample": 0.423, "colsample_bylevel": 0.933, "min_data_in_leaf": 20}
+FINAL_TUNED = {"iterations": 243, "learning_rate": 0.0908, "depth": 9, "subsample": 0.211, "colsample_bylevel": 0.970, "min_data_in_leaf": 56}
+APPLIED_CAPS = {"max_rooms": 10, "max_ceiling_height": 9.0}
+
+# Variants of the corrected valuation: name, model parameters, feature subset, training-only caps and k.
 CORRECTED_VARIANTS = [
-    ("all_features_k8", None, None, 8),
-    ("all_features_k12", None, None, 12),
-    ("reduced_features_k12", REDUCED_FEATURES, None, 12),
-    ("train_caps_k12", None, {"max_rooms": 10, "max_ceiling_height": 9.0}, 12),
+    ("all_features_k8", None, None, None, 8),
+    ("all_features_k12", None, None, None, 12),
+    ("reduced_features_k12", None, REDUCED_FEATURES, None, 12),
+    ("train_caps_k12", None, None, APPLIED_CAPS, 12),
+    ("first_tuned_k12", FIRST_TUNED, None, None, 12),
+    ("final_tuned_reduced_caps_k12", FINAL_TUNED, REDUCED_FEATURES, APPLIED_CAPS, 12),
 ]
 
 
 def compare_corrected_variants(spark: SparkSession, root: str) -> DataFrame:
-    """Test MAPE of corrected valuations across feature subsets, k and training-only caps."""
+    """Test MAPE of corrected valuations across parameter sets, feature subsets, k and training-only caps."""
     test = _part(_splits(spark, root), "test")
+    # Models are fitted side by side; variants that differ in k alone share one.
+    fits = {repr(v[1:4]): v[1:4] for v in CORRECTED_VARIANTS}
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        models = dict(zip(fits, pool.map(lambda f: fitted_model(spark, root, *f), fits.values())))
     out = None
-    for name, subset, caps, k in CORRECTED_VARIANTS:
-        model = fitted_model(spark, root, subset=subset, train_caps=caps)
+    for name, *fit, k in CORRECTED_VARIANTS:
+        model = models[repr(tuple(fit))]
         preds = M.least_corrected_value(model.score(test), k)
         scored = V.mape(preds.withColumn("variant", F.lit(name)), by=["variant"]) \
             .withColumn("k", F.lit(k)).withColumn("rounds", F.lit(model.rounds))

@@ -12,6 +12,7 @@ since MLlib trees take no missing values.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from rentscope.functions.columns import safe_ratio
 from rentscope.session import checkpoint_root
+from rentscope.operators.splits import place_in_order
 from rentscope.operators.valuation import TIE_BREAK, sweep_top_k
 
 ID_COLUMNS = ("a_offer_id", "b_offer_id")
@@ -352,6 +354,33 @@ def least_corrected_value(scored: DataFrame, k: int | None = 8, coeff: str = "co
     return grouped.agg(F.avg(price).alias("target_price"), F.avg(coeff).alias("mean_correction_coeff"))
 
 
+def interval_margin(validated: DataFrame, coverage: float = 0.9) -> float | None:
+    """The relative error that ``coverage`` of new predictions should stay within, from those of ``validated``.
+
+    It is the validation error at place ``coverage * (n + 1)``, rounded up; None if there are too few.
+    """
+    errors = prediction_errors(validated).where("error is not null").select("error")
+    placed = place_in_order(errors.orderBy("error"))
+    place = math.ceil(round(coverage * (placed.count() + 1), 9))
+    found = placed.where(F.col("position") == place - 1).first()
+    return found["error"] if found else None
+
+
+def prediction_errors(predictions: DataFrame) -> DataFrame:
+    """Add ``error``, the distance of price and prediction relative to the prediction; null without a positive one."""
+    target = F.col("target_price")
+    return predictions.withColumn("error", F.when(target > 0, F.abs(F.col("a_price") - target) / target))
+
+
+def with_intervals(predictions: DataFrame, margin: float | None) -> DataFrame:
+    """Add ``margin`` and the range ``low`` to ``high`` around each prediction, and whether it ``covered`` the price."""
+    known = F.col("error").isNotNull() & F.col("margin").isNotNull()
+    low, high = F.col("target_price") * (1 - F.col("margin")), F.col("target_price") * (1 + F.col("margin"))
+    return prediction_errors(predictions).withColumn("margin", F.lit(margin).cast("double")) \
+        .withColumns({"low": F.when(known, low), "high": F.when(known, high)}) \
+        .withColumn("covered", (F.col("low") <= F.col("a_price")) & (F.col("a_price") <= F.col("high"))).drop("error")
+
+
 def sweep_corrected_k(scored: DataFrame, ks, coeff: str = "correction_coeff",
                       price: str = "price_corrected") -> DataFrame:
     """``(k, mape)`` of the corrected valuation for each k, ranking once up to the largest k."""

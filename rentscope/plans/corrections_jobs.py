@@ -19,6 +19,7 @@ from rentscope.operators import valuation as V
 from rentscope.operators.appraiser import fit_appraiser, load_appraiser
 from rentscope.operators.backtest import rolling_backtest as backtest
 from rentscope.operators.cleaning import filter_caps
+from rentscope.operators.market import match_comparables, pairs_from_catalog, price_history
 from rentscope.operators.splits import random_holdout as holdout
 from rentscope.operators.tuning import draw_trials, tune
 from rentscope.plans.baseline_jobs import baseline_valuation
@@ -190,6 +191,34 @@ def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
                    "month date, subjects bigint, baseline_mape double, corrected_mape double")
 
 
+def valuation_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """A rent range around each test valuation that should hold the asking price nine times out of ten.
+
+    The share of prices that the ranges held is written to the shared folder.
+    """
+    splits, model = _splits(spark, root), fitted_model(spark, root)
+    out_dir = new_work_dir(spark, "valuation_intervals")
+    M.with_intervals(_valued(model, _part(splits, "test")), M.interval_margin(_valued(model, _part(splits, "validation")))) \
+        .write.parquet(f"{out_dir}/intervals")
+    intervals = spark.read.parquet(f"{out_dir}/intervals")
+    intervals.agg(F.count("covered").alias("ranges"), F.avg(F.col("covered").cast("double")).alias("share_covered")).write.parquet(f"{out_dir}/coverage")
+    return publish(intervals, "a_offer_id bigint, a_price double, target_price double, margin double, low double, high double, covered boolean")
+
+
+def value_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every known flat valued at the latest date, from comparables matched among all listings and corrected by the model."""
+    p, model = pipeline_for(spark, root), fitted_model(spark, root)
+    latest = p.pairs.agg(F.max("a_actual_dt")).first()[0]
+    flats = p.catalog.select("offer_id", F.lit(latest).cast("timestamp_ntz").alias("at"))
+    matched = match_comparables(flats, p.catalog, price_history(p.pairs))
+    _, filled = p.fitted(CORRECTIONS)
+    scored = model.score(pairs_from_catalog(matched, filled, p.policy(CORRECTIONS), p.flags))
+    values = scored.groupBy(F.col("a_offer_id").alias("offer_id")).agg(
+        F.count("*").alias("comparables"), F.avg("price_corrected").alias("target_price"), F.avg("correction_coeff").alias("mean_correction_coeff"))
+    return publish(p.catalog.select("offer_id", "price").join(values, "offer_id", "left").fillna(0, ["comparables"]),
+                   "offer_id bigint, price double, comparables int, target_price double, mean_correction_coeff double")
+
+
 def random_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Subjects assigned at random (seed 42) to train, validation and test, about 80/10/10."""
     return publish(holdout(pipeline_for(spark, root).clean(CORRECTIONS), seed=42), "a_offer_id bigint, split string")

@@ -24,6 +24,12 @@ def match_comparables(spark: SparkSession, root: str) -> DataFrame:
     return publish(matched, "a_offer_id bigint, rank int, b_offer_id bigint, area_total_diff double, b_price double")
 
 
+def rent_index(spark: SparkSession, root: str) -> DataFrame:
+    """Rents by district and month, followed on the same flats."""
+    p = pipeline_for(spark, root)
+    return publish(K.rent_index(p.pairs, p.catalog, K.price_history(p.pairs)), "region string, month date, flats bigint, rent_index double")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _HISTORY_CTE = """versions AS (
@@ -56,7 +62,27 @@ near AS (
 SELECT *, (row_number() OVER (PARTITION BY a_offer_id ORDER BY area_total_diff, b_offer_id))::INTEGER AS rank
 FROM near QUALIFY rank <= 8"""
 
+RENT_INDEX_SQL = CATALOG_PREFIX + ",\n" + _HISTORY_CTE + """,
+months AS (
+  SELECT unnest(generate_series(min(extract_month), max(extract_month), INTERVAL 1 MONTH))::DATE AS month FROM loaded
+),
+listed AS (SELECT b_offer_id, max(b_valid_to) AS until, bool_or(b_valid_to IS NULL) AS still FROM loaded GROUP BY b_offer_id),
+rents AS (
+  SELECT h.b_offer_id, trim(c.region) AS region, m.month, h.price
+  FROM history h JOIN listed l USING (b_offer_id) LEFT JOIN catalog c ON c.offer_id = h.b_offer_id
+  JOIN months m ON h.valid_from <= m.month AND (h.valid_to IS NULL OR m.month < h.valid_to) AND (l.still OR m.month < l.until)
+),
+steps AS (
+  SELECT n.region, n.month, count(*) AS flats, exp(avg(ln(n.price / o.price))) AS step
+  FROM rents n JOIN rents o ON o.b_offer_id = n.b_offer_id AND o.month + INTERVAL 1 MONTH = n.month GROUP BY ALL
+),
+regions AS (SELECT DISTINCT trim(c.region) AS region FROM history h LEFT JOIN catalog c ON c.offer_id = h.b_offer_id)
+SELECT r.region, m.month, coalesce(s.flats, 0) AS flats,
+       100 * product(coalesce(s.step, 1)) OVER (PARTITION BY r.region ORDER BY m.month) AS rent_index
+FROM regions r CROSS JOIN months m LEFT JOIN steps s ON s.region IS NOT DISTINCT FROM r.region AND s.month = m.month"""
+
 ORACLE_SQL = {
+    "rent_index": RENT_INDEX_SQL,
     "comparable_price_history": COMPARABLE_PRICE_HISTORY_SQL,
     "match_comparables": MATCH_COMPARABLES_SQL,
 }

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from rentscope.operators import market
 from rentscope.operators.catalog import latest_version
-from rentscope.operators.market import match_comparables, price_history
+from rentscope.operators.corrections import interval_margin, with_intervals
+from rentscope.operators.market import latest_dates, match_comparables, pairs_from_catalog, price_history
 from rentscope.operators.valuation import baseline_predict, error_by_segment, for_every_price
+from rentscope.plans.pipeline import CORRECTIONS, pipeline_for
 
 
 def day(n):
@@ -80,3 +82,24 @@ def test_nulls_lose_among_tied_versions(spark):
     pairs = spark.createDataFrame(rows, "b_offer_id long, b_valid_from timestamp_ntz, a_offer_id long, a_actual_dt timestamp_ntz, "
                                         "extract_month date, b_quality double, b_floor int")
     assert list(map(tuple, latest_version(pairs).collect())) == [rows[1]]
+
+
+def test_intervals_hold_the_wanted_share(spark):
+    validated = spark.createDataFrame([(i, 100.0 + i, 100.0) for i in range(1, 20)] + [(50, 5.0, None), (51, 5.0, 0.0)], "a_offer_id long, a_price double, target_price double")
+    assert interval_margin(validated) == pytest.approx(0.18)  # place 18 of 19
+    assert interval_margin(validated.where("a_offer_id < 9")) is None
+    got = sorted(map(tuple, with_intervals(validated, 0.18).where("a_offer_id >= 18").collect()))
+    assert got == [(18, 118.0, 100.0, 0.18, pytest.approx(82), 118.0, True), (19, 119.0, 100.0, 0.18, pytest.approx(82), 118.0, False),
+                   (50, 5.0, None, 0.18, None, None, None), (51, 5.0, 0.0, 0.18, None, None, None)]
+
+
+def test_matched_flats_become_cleaned_pairs(spark, small_tables):
+    p = pipeline_for(spark, small_tables)
+    _, filled = p.fitted(CORRECTIONS)
+    matched = match_comparables(latest_dates(p.pairs), p.catalog, price_history(p.pairs)).cache()
+    pairs = pairs_from_catalog(matched, filled, p.policy(CORRECTIONS), p.flags)
+    assert pairs.dtypes == p.clean(CORRECTIONS).dtypes
+    prices = matched.select("a_offer_id", "b_offer_id", "b_price")
+    assert sorted(pairs.select(prices.columns).collect()) == sorted(prices.collect())
+    floors = pairs.join(filled, pairs["b_offer_id"] == filled["offer_id"]).where("b_floor is distinct from floor or b_quality is distinct from quality")
+    assert floors.count() == 0

@@ -11,8 +11,10 @@ holds all of them.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -213,37 +215,47 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in exclude]
 
 
+def _pair_moments(columns: list[str], centres: list[float]):
+    """Adds up, batch by batch, the moments of all column pairs at once; each task hands on one row per pair."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(columns)
+        sums = np.zeros((4, size, size))
+        low, high = np.full((size, size), np.inf), np.full((size, size), -np.inf)
+        for batch in batches:
+            values = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(float) for c in columns], axis=1) - centres
+            known = ~np.isnan(values)
+            filled, there = np.where(known, values, 0.0), known.astype(float)
+            sums += [there.T @ there, filled.T @ there, (filled ** 2).T @ there, filled.T @ filled]
+            for j in range(size):
+                both = values[known[:, j]]
+                low[:, j], high[:, j] = np.fmin(low[:, j], np.fmin.reduce(both, axis=0, initial=np.inf)), \
+                    np.fmax(high[:, j], np.fmax.reduce(both, axis=0, initial=-np.inf))
+        x, y = np.divmod(np.arange(size * size), size)
+        yield pa.RecordBatch.from_arrays([pa.array(np.array(columns)[x]), pa.array(np.array(columns)[y]), *map(pa.array, sums.reshape(4, -1)),
+                                          pa.array(low.ravel()), pa.array(high.ravel())], ["x", "y", "n", "sx", "sxx", "sxy", "low", "high"])
+    return add
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns, dropping nulls pair by pair.
 
-    The table is unpivoted to long ``(x, y, x value, y value)`` rows, one per
-    unordered column pair, rows with a null on either side dropped, and one
-    small aggregate per pair (``regr_*`` centred sums) runs over it; partial
-    aggregation keeps one running state per pair in each task.  r is null
-    for fewer than two rows or a constant column; r(x, y) and r(y, x) are
-    the same number.
+    Each task keeps the sums of all pairs together, as matrices, so its output doesn't grow with its rows.  Values are
+    taken relative to their column's mean, which keeps the sums exact enough.  r is null for fewer than two rows or where
+    a column is constant; r(x, y) and r(y, x) are the same number.
     """
     columns = list(columns)
-    pairs = [(x, columns[j]) for i, x in enumerate(columns) for j in range(i, len(columns))]
-    long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(x).cast("double").alias("vx"),
-                 F.col(y).cast("double").alias("vy"))
-        for x, y in pairs]))).where(F.col("vx").isNotNull() & F.col("vy").isNotNull())
-    sums = long.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"), F.regr_sxy("vy", "vx").alias("sxy"),
-                                      F.regr_sxx("vy", "vx").alias("sxx"), F.regr_syy("vy", "vx").alias("syy"))
-    raw = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
-    # ``least``/``greatest`` skip nulls, so clamp only a defined r.
-    r = F.when((F.col("n") >= 2) & raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-    one = sums.select("x", "y", r.alias("r"))
-    # Every pair appears once per order; pairs with no complete row have a null r.
-    spark = df.sparkSession
-    grid = spark.createDataFrame(pairs, "x string, y string")
-    full = grid.join(one, ["x", "y"], "left")
-    mirrored = full.where(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "r")
-    return full.unionByName(mirrored)
-
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    means = values.agg(*[F.avg(c) for c in columns]).first()
+    moments = values.mapInArrow(_pair_moments(columns, [m or 0.0 for m in means]),
+                                "x string, y string, n double, sx double, sxx double, sxy double, low double, high double")
+    total = moments.groupBy("x", "y").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sxx", "sxy")], F.min("low").alias("low"), F.max("high").alias("high"))
+    spread = (F.col("sxx") - F.try_divide(F.col("sx") * F.col("sx"), F.col("n"))).alias("spread")
+    varies = (F.col("low") < F.col("high")).alias("varies")
+    other = total.select(F.col("x").alias("y"), F.col("y").alias("x"), F.col("sx").alias("sy"), spread.alias("spread_y"), varies.alias("y_varies"))
+    together = F.col("sxy") - F.try_divide(F.col("sx") * F.col("sy"), F.col("n"))
+    r = F.when(F.col("varies") & F.col("y_varies"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), together / F.sqrt(F.col("spread") * F.col("spread_y")))))
+    return total.select("*", spread, varies).join(other, ["x", "y"]).select("x", "y", r.alias("r"))
 
-# ---------------------------------------------------------------- histograms
 
 def _all_bins(df: DataFrame, bins: int, low: float, width: float) -> DataFrame:
     spark = df.sparkSession

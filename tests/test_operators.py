@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -221,3 +223,13 @@ def test_density_integrates_to_one(spark):
     step = pts[1]["x"] - pts[0]["x"]
     area = sum(p["density"] for p in pts) * step
     assert area == pytest.approx(1.0, abs=1e-3) and math.isfinite(area)
+
+
+def test_correlations_equal_those_of_pandas(spark):
+    draw = np.random.default_rng(6)
+    values = draw.normal(1e6, 3, (2000, 5)) @ draw.normal(size=(5, 5))
+    values[draw.random(values.shape) < 0.2] = np.nan
+    table = pd.DataFrame(values, columns=list("abcde"))
+    df = spark.createDataFrame(table).select(*[F.nanvl(c, F.lit(None)).alias(c) for c in table]).repartition(4)
+    got = {(r["x"], r["y"]): r["r"] for r in P.correlation_matrix(df, list(table)).collect()}
+    assert got == {(x, y): pytest.approx(table[x].corr(table[y])) for x in table for y in table}

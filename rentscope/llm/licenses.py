@@ -2,7 +2,7 @@
 
 Every run of k words in every document is hashed and joined to the places where the known templates hold it.  A
 match at document word i and template word j votes for the diagonal i - j, the word at which the template would
-begin; it counts only if the words themselves are equal, not just their hashes.  Diagonals that lie close together are
+begin; it counts only if the word there is the template's, so a chance match of hashes is found out.  Diagonals that lie close together are
 one copy in which a few words were added or left out.  The words that a copy shares with its template then tell whether
 it is one: all words of a short phrase, most of a notice's.
 
@@ -56,34 +56,33 @@ NEIGHBOURS = 3
 
 
 def _grams(words: Column, size: int) -> Column:
-    """``(at, gram)`` for every word: the hash of the ``size`` words from there on."""
+    """``(at, gram, word)`` for every word: the hash of the ``size`` words from there on, and the first of them."""
     return F.transform(words, lambda word, i: F.struct(i.alias("at"), F.xxhash64(
-        F.lit(size), word, *[F.get(words, i + k) for k in range(1, size)]).alias("gram")))
+        F.lit(size), word, *[F.get(words, i + k) for k in range(1, size)]).alias("gram"), word.alias("word")))
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    """``(gram, gram_words, place, template, label, exact, n_words)`` for every word run of every template."""
+    """``(gram, expected, place, template, label, exact, n_words, size)`` for every word run of every template."""
     texts = [(i, label, text.split(" "), exact, PHRASE_WORDS if exact else NOTICE_WORDS)
              for i, (label, text, exact) in enumerate([(*p, True) for p in PHRASES] + [(*n, False) for n in NOTICES])]
     rows = spark.createDataFrame(texts, "template int, label string, words array<string>, exact boolean, size int")
     grams = F.when(F.col("exact"), _grams(F.col("words"), PHRASE_WORDS)).otherwise(_grams(F.col("words"), NOTICE_WORDS))
     return rows.withColumn("n_words", F.size("words")) \
-        .select("template", "label", "exact", "n_words", "words", "size", F.inline(grams).alias("place", "gram")) \
-        .where("place <= n_words - size").withColumn("gram_words", F.expr("slice(words, place + 1, size)")).drop("words")
+        .select("template", "label", "exact", "n_words", "size", F.inline(grams).alias("place", "gram", "expected")) \
+        .where("place <= n_words - size")
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """One row per copy of a template: ``doc_id``, ``key`` (of the text), ``label``, ``exact`` (a phrase, word for
     word), ``start`` (its first word) and ``coverage`` (share of the template's words present)."""
-    cut = docs.select("doc_id", text_key("text").alias("key"),
-                      F.regexp_extract_all(_lower(F.col("text")), F.lit(WORD), F.lit(0)).alias("words"))
+    words = F.regexp_extract_all(_lower(F.col("text")), F.lit(WORD), F.lit(0))
     # The one-element array makes the words a variable of the function, so that each text is cut once.
-    grams = F.flatten(F.transform(F.array("words"), lambda w: F.concat(_grams(w, PHRASE_WORDS), _grams(w, NOTICE_WORDS))))
-    runs = cut.select("doc_id", "key", "words", F.inline(grams).alias("at", "gram"))
+    grams = F.flatten(F.transform(F.array(words), lambda w: F.concat(_grams(w, PHRASE_WORDS), _grams(w, NOTICE_WORDS))))
+    runs = docs.select("doc_id", text_key("text").alias("key"), F.inline(grams).alias("at", "gram", "word"))
     copy = ["doc_id", "key", "template", "label", "exact", "n_words"]
     # The templates are a fixed list, so their table may go to every task.
     diagonals = runs.join(F.broadcast(_templates(docs.sparkSession)), "gram") \
-        .where("slice(words, at + 1, size) = gram_words") \
+        .where("word = expected") \
         .groupBy(*copy, (F.col("at") - F.col("place")).alias("diagonal")) \
         .agg(F.bit_or(F.expr("shiftleft(shiftleft(1L, size) - 1, place)")).alias("places"))
     along = W.partitionBy(*copy).orderBy("diagonal")

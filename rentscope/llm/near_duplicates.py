@@ -85,10 +85,6 @@ def _shingles(texts: pd.Series) -> pd.Series:
     return pd.Series([s.view(np.int64) for s in shingle_sets(texts)], dtype=object)
 
 
-def _linked(common: Column, a: Column, b: Column) -> Column:
-    return 100 * common >= OVERLAP * (a + b - common)
-
-
 def spanning_links(party: pd.DataFrame) -> pd.DataFrame:
     """Links that join the rows of a block as all their links would.
 

@@ -18,5 +18,7 @@ def test_masking_counts_characters_anew(spark):
     # The password is made up.
     rows = [(1, "password = abc123xyz end", 24), (2, "plain", 5), (3, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
-    masked = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.mask_secrets(spark, docs, "").collect()}
+    found = corpus_pipeline.mask_secrets(spark, docs.selectExpr("*", "doc_id as masked"), "").collect()
+    assert all(r.masked == r.doc_id for r in found)
+    masked = {r.doc_id: (r.text, r.n_chars) for r in found}
     assert masked == {1: ("[SECRET] end", 12), 2: ("plain", 5), 3: (None, None)}

@@ -33,10 +33,15 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with credentials in their texts masked and ``n_chars`` counted anew where texts changed."""
+    """All documents, with credentials in their texts masked and ``n_chars`` counted anew where texts changed.
+
+    Null and empty texts stay as they are; equal rows stay equal.
+    """
     spans = secret_spans(F.col("text"))
-    masked = docs.select("*", F.struct(F.size(spans) > 0, mask_spans(F.col("text"), spans)).alias("masked"))
-    new = {"text": F.col("masked.col2"), "n_chars": F.when(F.col("masked.col1"), F.length("masked.col2")).otherwise(F.col("n_chars"))}
+    # Longer than any name in the table, so it can't clash with one.
+    name = "masked" + "_" * max(map(len, docs.columns))
+    masked = docs.select("*", F.struct(F.size(spans) > 0, mask_spans(F.col("text"), spans)).alias(name))
+    new = {"text": F.col(f"{name}.col2"), "n_chars": F.when(F.col(f"{name}.col1"), F.length(f"{name}.col2")).otherwise(F.col("n_chars"))}
     return masked.select(*[new[c].cast(kind).alias(c) if c in new else F.col(c) for c, kind in docs.dtypes])
 
 

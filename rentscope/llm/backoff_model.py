@@ -20,10 +20,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentscope.llm.tables import in_fold, read_table, stored
+from rentscope.llm.tables import in_fold, read_table, scratch_folder, stored, written
 from rentscope.llm.word_hashes import WordHasher
 
 #: Most words and pairs that every task holds.
@@ -184,25 +184,36 @@ class BackoffModel:
     table: DataFrame
 
 
+def _after_word(of: Column, kept: Column, seen: Column) -> tuple[Column, Column]:
+    """What a word's followers are counted against, and the log10 weight of all other words after it."""
+    # A word whose followers lose nothing by the discounts counts once more, so that something is left for others.
+    against = F.when(of - kept > 1e-6, of.cast("double")).otherwise(kept + 1)
+    return against, F.log10((1 - kept / against) / (1 - seen))
+
+
 def fit_backoff(docs: DataFrame) -> BackoffModel:
-    """Counts the words and pairs of all ``docs`` and derives the model."""
+    """Counts the words and pairs of all ``docs`` and derives the model, whose table is written to the work folder."""
+    with scratch_folder(docs.sparkSession, "language-model") as folder:
+        return _fit(docs, folder)
+
+
+def _fit(docs: DataFrame, folder: str) -> BackoffModel:
     spark = docs.sparkSession
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = (tokens.view(np.int64) for batch in batches for tokens, _ in token_groups(batch["text"]))
         return _tally(((t, t) for t in tokens), ["key"])
 
-    total = lambda rows, *key: rows.groupBy(*key).agg(F.sum("n").alias("n"))
-    words = stored(total(docs.select("text").mapInPandas(count_words, "key long, n long"), "key"), "language-model")
+    words = written(docs.select("text").mapInPandas(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), f"{folder}/words")
     kept = discounts(words)
     n_all, distinct, once, weighed = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1),
                                                F.coalesce(F.sum(_discounted(kept, F.col("n"))), F.lit(0.0))).first()
     # Unknown words together get the share of words seen once, and never nothing.
     unknown = max(once, 1) / (n_all + 1) if once < n_all else 0.5
-    likelihood = _discounted(kept, F.col("n")) * F.lit((1 - unknown) / max(weighed, 1e-9))
+    word_score = lambda n: F.log10(_discounted(kept, n) * F.lit((1 - unknown) / max(weighed, 1e-9)))
     base = F.log10((F.col("n") + 1) / F.lit(float(n_all + distinct + 1)))
-    band = _shared_from(words, SHARED_WORDS)
-    known = words.where(_band() >= band).select("key", "n", base.alias("base"), F.log10(likelihood).alias("score")).toArrow().to_pandas()
+    known = words.where(_band() >= _shared_from(words, SHARED_WORDS)).select("key", base.alias("base"), word_score(F.col("n")).alias("score")) \
+        .toArrow().to_pandas()
     known = known.iloc[np.argsort(known["key"].to_numpy().view(np.uint64))]
     shared = SharedModel(n_all, distinct, float(np.log10(unknown)), known["key"].to_numpy().view(np.uint64),
                          np.append(known["base"].to_numpy(), -np.log10(n_all + distinct + 1)),
@@ -214,36 +225,45 @@ def fit_backoff(docs: DataFrame) -> BackoffModel:
         pairs = (model.pairs_of(tokens, model.find(tokens)) for batch in batches for tokens, _ in token_groups(batch["text"]))
         return _tally(((pair_key(*p), *p) for p in pairs), ["first", "second"])
 
-    pairs = stored(total(docs.select("text").mapInPandas(count_pairs, "first long, second long, n long"), "first", "second"), "language-model")
-    kept_pairs = discounts(pairs)
-    rare = words.where(_band() < band).select(F.col("key").bitwiseAND(F.lit(_WORD_KEYS - 1)).alias("word"), "key", "n", F.log10(likelihood).alias("score"))
-
-    def with_word(rows: DataFrame, word: str, near: pd.DataFrame, far: DataFrame) -> DataFrame:
-        """``rows`` with what is known of the word in one column; shared words, which can be in many rows, go to every task."""
-        is_shared = F.col(word) < len(known)
-        here = F.broadcast(spark.createDataFrame(pa.Table.from_pandas(near, preserve_index=False), far.schema))
-        return rows.where(is_shared).join(here, word).unionByName(rows.where(~is_shared).join(far, word))
-
-    scores = pd.DataFrame({"second": np.arange(len(known)), "score": shared.score[:-1]})
-    counted = with_word(pairs.withColumn("kept", _discounted(kept_pairs, F.col("n"))), "second", scores, rare.select(F.col("word").alias("second"), "score"))
-    after = counted.groupBy("first").agg(F.sum("n").alias("of"), F.sum("kept").alias("kept"), F.sum(F.pow(F.lit(10.0), "score")).alias("seen"))
-    # A word whose followers lose nothing by the discounts counts once more, so that something is left for others.
-    of = F.when(F.col("of") - F.col("kept") > 1e-6, F.col("of").cast("double")).otherwise(F.col("kept") + 1)
-    weights = stored(after.select("first", of.alias("of"), F.log10((1 - F.col("kept") / of) / (1 - F.col("seen"))).alias("weight")), "language-model")
-    near = weights.where(F.col("first") < len(known)).toArrow().to_pandas()
-    shared.weight[near["first"]] = near["weight"]
-    gains = with_word(counted, "first", near, weights).select(
-        pair_key(F.col("first"), F.col("second")).alias("key"), "n",
-        (F.log10(F.col("kept") / F.col("of")) - F.col("weight") - F.col("score")).alias("gain"))
+    first, second, n = F.col("first"), F.col("second"), F.col("n")
+    is_shared = lambda word: word < len(known)
+    # Every token is the second word of one pair and the first of another, so a rare word's count is the sum over its
+    # pairs.  These meet in one task; pairs with a shared second word, which may be many, are spread over all.
+    meet = F.when(is_shared(second), pair_key(first, second)).otherwise(second)
+    counted = docs.select("text").mapInPandas(count_pairs, "first long, second long, n long").withColumn("meet", meet) \
+        .repartition("meet").groupBy("meet", "first", "second").agg(F.sum("n").alias("n")) \
+        .withColumn("of_second", F.sum("n").over(Window.partitionBy("meet")))
+    near = pa.table({"second": pa.array(np.arange(len(known))), "shared_score": pa.array(shared.score[:-1])})
+    pairs = written(counted.join(F.broadcast(spark.createDataFrame(near, "second long, shared_score double")), "second", "left")
+                    .select("first", "second", "n", F.coalesce("shared_score", word_score(F.col("of_second"))).alias("score")), f"{folder}/pairs")
     pair_band = _shared_from(pairs, SHARED_PAIRS)
-    top = gains.where(_band() >= pair_band).select("key", "gain").toArrow().to_pandas().sort_values("key")
+    pairs = pairs.withColumn("kept", _discounted(discounts(pairs), n))
+    likelihood = F.pow(F.lit(10.0), "score")
+    gain = (F.log10(F.col("kept") / F.col("against")) - F.col("weight") - F.col("score")).alias("gain")
+
+    against, weight = _after_word(F.sum("n"), F.sum("kept"), F.sum(likelihood))
+    after_shared = written(pairs.where(is_shared(first)).groupBy("first").agg(against.alias("against"), weight.alias("weight")), f"{folder}/weights")
+    weights = after_shared.select("first", "weight").toArrow().to_pandas()
+    shared.weight[weights["first"]] = weights["weight"]
+    of_shared = pairs.where(is_shared(first)).join(F.broadcast(after_shared), "first")
+    to_all = is_shared(second) & (_band() >= pair_band)
+    top = of_shared.where(to_all).select(pair_key(first, second).alias("key"), gain).toArrow().to_pandas().sort_values("key")
     shared.pairs, shared.gain = top["key"].to_numpy(), top["gain"].to_numpy()
-    rest = gains.where(_band() < pair_band).select("key", F.lit(0).alias("known"), F.lit(0.0).alias("base_gain"), "gain")
-    # A rare word brings its own score and its weight for the word after it.
-    looked_up = rare.join(weights, rare["word"] == weights["first"]).select(
-        word_key(F.col("key")).alias("key"), F.lit(1).alias("known"), F.log10(F.col("n") + 1.0).alias("base_gain"),
-        (F.col("score") - F.lit(shared.unknown) + F.col("weight")).alias("gain"))
-    return BackoffModel(shared, rest.union(looked_up))
+
+    entry = lambda key, known, base_gain, gain: F.struct(key.alias("key"), F.lit(known).alias("known"), base_gain.alias("base_gain"), gain.alias("gain"))
+    pair_entry = entry(pair_key(first, second), 0, F.lit(0.0), gain)
+    in_order = Window.partitionBy("first").orderBy("second")
+    over = lambda x: F.sum(x).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    against, weight = _after_word(F.col("of"), F.col("all_kept"), F.col("seen"))
+    # A rare word brings its own score and its weight for the word after it, once, beside the pairs that it begins.
+    word_entry = F.when(F.col("place") == 1, entry(word_key(first), 1, F.log10(F.col("of") + 1.0),
+                                                   word_score(F.col("of")) - F.lit(shared.unknown) + F.col("weight")))
+    of_rare = pairs.where(~is_shared(first)) \
+        .select("*", over("n").alias("of"), over("kept").alias("all_kept"), over(likelihood).alias("seen"), F.row_number().over(in_order).alias("place")) \
+        .select("*", against.alias("against"), weight.alias("weight")) \
+        .select(F.inline(F.array_compact(F.array(pair_entry, word_entry))))
+    rest = of_shared.where(~to_all).select(F.inline(F.array(pair_entry)))
+    return BackoffModel(shared, stored(rest.union(of_rare), "language-model"))
 
 
 def score_documents(docs: DataFrame, model: BackoffModel) -> DataFrame:

@@ -60,6 +60,48 @@ def test_pairs_of_rare_words_count_as_those_of_shared_words(spark, monkeypatch,
     assert scores() == pytest.approx(whole, abs=1e-9)
 
 
+def plain_discounts(counts):
+    """Good-Turing's discounted value of each count up to five, where the counts of counts bear one out."""
+    n = Counter(counts)
+    beyond = 6 * n[6] / n[1] if n[1] else 1
+    shares = {r: ((r + 1) * n[r + 1] / (r * n[r]) - beyond) / (1 - beyond) for r in range(1, 6)} \
+        if all(n[r] for r in range(1, 7)) and beyond < 1 else {}
+    return lambda r: r * shares[r] if 0 < shares.get(r, 0) <= 1 else r
+
+
+def plain_backoff(texts):
+    """A function giving a text's log10 probability by word pairs backing off to words, from plain dictionaries."""
+    split = lambda t: (t or "").lower().split()
+    words = Counter(w for t in texts for w in [*split(t), None])
+    pairs = Counter(p for t in texts for p in zip([None, *split(t)], [*split(t), None]))
+    word_value, pair_value = plain_discounts(words.values()), plain_discounts(pairs.values())
+    unknown = sum(n == 1 for n in words.values()) / (words.total() + 1)
+    weighed = sum(map(word_value, words.values()))
+    alone = lambda w: word_value(words[w]) * (1 - unknown) / weighed if w in words else unknown
+
+    def after(first, second):
+        seen = {b: n for (a, b), n in pairs.items() if a == first}
+        if not seen:
+            return alone(second)
+        kept, of = sum(map(pair_value, seen.values())), sum(seen.values())
+        of = of if of - kept > 1e-6 else kept + 1
+        if second in seen:
+            return pair_value(seen[second]) / of
+        return (1 - kept / of) / (1 - sum(map(alone, seen))) * alone(second)
+
+    return lambda t: sum(math.log10(after(*p)) for p in zip([None, *split(t)], [*split(t), None]))
+
+
+def test_scores_equal_a_plain_backoff_model(spark, shared):
+    repeated = [f"a{n}x{i} b{n}x{i}" for n in range(1, 7) for i in range(30 // n**2 + 1) for _ in range(n)]
+    texts = [*repeated, *TRAIN]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = [*TRAIN, "a1x3 b1x3", "b2x1 a1x3 unseen b5x0", "x " * 3000 + "a b"]
+    found = score_documents(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), fit_backoff(docs)).collect()
+    plain = plain_backoff(texts)
+    assert {r.doc_id: r.score for r in found} == pytest.approx({i: plain(t) for i, t in enumerate(asked)}, rel=1e-9)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = fit_backoff(none)

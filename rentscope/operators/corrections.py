@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -335,22 +336,27 @@ def early_stopping_curve(model: CorrectionModel) -> DataFrame:
     return spark.createDataFrame(rows, "round int, validation_mae double, best boolean")
 
 
+def least_corrected(scored: DataFrame, k: int, coeff: str = "correction_coeff", by: Sequence[str] = ()) -> DataFrame:
+    """Each subject's ``k`` comparables whose coefficient is nearest 1, numbered from 1 in ``_rank``.
+
+    Null coefficients come last; ties go by the usual tie-break.  ``by`` ranks each of several valuations on its own.
+    """
+    order = [F.abs(F.col(coeff) - 1).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in TIE_BREAK]
+    w = Window.partitionBy(*by, "a_offer_id").orderBy(*order)
+    return scored.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
+
+
 def least_corrected_value(scored: DataFrame, k: int | None = 8, coeff: str = "correction_coeff",
-                          price: str = "price_corrected") -> DataFrame:
-    """Value each subject from its ``k`` comparables whose coefficient is nearest 1.
+                          price: str = "price_corrected", by: Sequence[str] = ()) -> DataFrame:
+    """Value each subject from its :func:`least_corrected` comparables, or from all without ``k``.
 
-    Ranking is per subject by ``|coeff - 1|`` (nulls last), then the usual
-    tie-break; groups are (subject, subject price) with null prices left
-    out; ``target_price`` is the mean corrected price and
+    Groups are (subject, subject price) with null prices left out;
+    ``target_price`` is the mean corrected price and
     ``mean_correction_coeff`` the mean coefficient.
     """
-    rows = scored
-    if k is not None:
-        order = [F.abs(F.col(coeff) - 1).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in TIE_BREAK]
-        w = Window.partitionBy("a_offer_id").orderBy(*order)
-        rows = rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
+    rows = scored if k is None else least_corrected(scored, k, coeff, by)
     grouped = rows.where(F.col("a_offer_id").isNotNull() & F.col("a_price").isNotNull()) \
-        .groupBy("a_offer_id", "a_price")
+        .groupBy(*by, "a_offer_id", "a_price")
     return grouped.agg(F.avg(price).alias("target_price"), F.avg(coeff).alias("mean_correction_coeff"))
 
 

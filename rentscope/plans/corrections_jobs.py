@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators import corrections as M
+from rentscope.operators import explanations as E
 from rentscope.operators import valuation as V
 from rentscope.operators.appraiser import fit_appraiser, load_appraiser
 from rentscope.operators.backtest import rolling_backtest as backtest
@@ -205,6 +206,19 @@ def valuation_intervals(spark: SparkSession, root: str) -> DataFrame:
     return publish(intervals, "a_offer_id bigint, a_price double, target_price double, margin double, low double, high double, covered boolean")
 
 
+def explain_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """How much area, floor, quality and every other attribute add to the corrections behind each test valuation."""
+    explained = E.explain_corrections(fitted_model(spark, root), _part(_splits(spark, root), "test"))
+    return publish(explained, "a_offer_id bigint, rank int, b_offer_id bigint, attribute string, contribution double, "
+                              "base_coeff double, correction_coeff double")
+
+
+def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How much the test error rises when one feature's values are shuffled among the pairs."""
+    return publish(E.permutation_importance(fitted_model(spark, root), _part(_splits(spark, root), "test")),
+                   "feature string, base_mape double, shuffled_mape double, mape_increase double")
+
+
 def value_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every known flat valued at the latest date, from comparables matched among all listings and corrected by the model."""
     p, model = pipeline_for(spark, root), fitted_model(spark, root)

@@ -1,9 +1,10 @@
-"""Market jobs: price histories, and comparables matched among all known listings."""
+"""Market jobs: price histories, comparables matched among all known listings, and facts of houses."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentscope.operators import houses as H
 from rentscope.operators import market as K
 from rentscope.plans.output import publish
 from rentscope.plans.pipeline import pipeline_for
@@ -30,6 +31,12 @@ def rent_index(spark: SparkSession, root: str) -> DataFrame:
     return publish(K.rent_index(p.pairs, p.catalog, K.price_history(p.pairs)), "region string, month date, flats bigint, rent_index double")
 
 
+def fill_from_houses(spark: SparkSession, root: str) -> DataFrame:
+    """House facts of every known flat, filled from its house or the nearest house that knows them."""
+    return publish(H.fill_from_houses(pipeline_for(spark, root).catalog), "offer_id bigint, from_house int, from_nearest int, "
+                   + ", ".join(f"{c} double" for c in H.HOUSE_FACTS))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _HISTORY_CTE = """versions AS (

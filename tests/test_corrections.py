@@ -1,10 +1,14 @@
 """The corrections model: what it learns, how it stops, and that it can be saved and searched."""
 
+import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from rentscope.operators import corrections as M
+from rentscope.operators import explanations as E
 from rentscope.operators.tuning import tune
+from rentscope.operators.valuation import mape
 from rentscope.session import new_work_dir
 
 PARAMS = {"iterations": 6, "depth": 2, "learning_rate": 0.3}
@@ -98,3 +102,59 @@ def test_search_continues_where_it_stopped(spark, pairs):
     both = tune(pairs, trials, folder).orderBy("trial").collect()
     assert both[0]["mape"] == first[0]["mape"] and [r["trial"] for r in both] == [1, 2]
     assert sum(r["best"] for r in both) == 1
+
+
+@pytest.fixture(scope="module")
+def with_floor(pairs):
+    """The pairs with a feature that says nothing."""
+    return pairs.withColumn("a_floor", F.lit(1))
+
+
+@pytest.fixture(scope="module")
+def floor_model(with_floor):
+    return M.fit_corrections(with_floor.where("split = 'train'"), None, PARAMS)
+
+
+def test_parts_of_a_correction_add_up(with_floor, floor_model):
+    held = with_floor.where("split = 'validation'")
+    rows = E.explain_corrections(floor_model, held, k=3).collect()
+    assert {r.attribute for r in rows} == {"area_total", "wall", "floor"}
+    parts = {}
+    for r in rows:
+        parts.setdefault((r.a_offer_id, r.rank, r.b_offer_id, r.correction_coeff, r.base_coeff), {})[r.attribute] = r.contribution
+    assert len(parts) == 3 * 30 and len({key[4] for key in parts}) == 1
+    for (*_, coeff, base), by in parts.items():
+        assert base + sum(by.values()) == pytest.approx(coeff, abs=1e-9) and by["floor"] == 0
+    values = M.least_corrected_value(floor_model.score(held), 3).collect()
+    mean = lambda subject: np.mean([key[3] for key in parts if key[0] == subject])
+    assert {r.a_offer_id: r.mean_correction_coeff for r in values} == pytest.approx({r.a_offer_id: mean(r.a_offer_id) for r in values})
+
+
+def test_shuffling_moves_values_and_loses_none(spark, with_floor, floor_model):
+    prepared = floor_model.score_prepared(floor_model.prepare(with_floor)).select("b_offer_id", "correction_coeff", vector_to_array("features").alias("x"))
+    rows = prepared.withColumnRenamed("b_offer_id", "position")
+    got = rows.join(E.deal_out(rows, [0, 2]), "position").collect()
+    assert len(got) == 1200
+    for nth, feature in enumerate([0, 2]):
+        before, after = [r.x[feature] for r in got], [r.dealt[nth] for r in got]
+        assert sorted(before) == sorted(after) and before != after
+    trees = E.Trees.of(floor_model)
+    x = np.array([r.x for r in got])
+    assert sum(trees.leaf_values(t, x) for t in range(len(trees.roots))) == pytest.approx([r.correction_coeff for r in got], abs=1e-12)
+
+
+def test_needed_features_raise_the_error_when_shuffled(with_floor, floor_model):
+    held = with_floor.where("split = 'validation'")
+    found = E.permutation_importance(floor_model, held).collect()
+    rows = {r.feature: r for r in found}
+    base = mape(M.least_corrected_value(floor_model.score(held), 8)).first()["mape"]
+    assert set(rows) == set(floor_model.features) and all(r.base_mape == pytest.approx(base) for r in found)
+    assert rows["a_floor"].mape_increase == 0 and rows["a_area_total"].mape_increase > 1
+    again = {r.feature: r.shuffled_mape for r in E.permutation_importance(floor_model, held.repartition(5)).collect()}
+    assert again == pytest.approx({r.feature: r.shuffled_mape for r in found}, abs=1e-9)
+
+
+def test_nothing_to_explain(with_floor, floor_model):
+    none = with_floor.where("false")
+    assert E.explain_corrections(floor_model, none).count() == 0
+    assert {r.mape_increase for r in E.permutation_importance(floor_model, none).collect()} == {None}

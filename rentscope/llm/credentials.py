@@ -32,14 +32,14 @@ CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Character classes, narrowest first, with the bits per character from which a window looks random.
 CLASSES = [("[0-9A-Fa-f]+", 3.0), ("[A-Za-z0-9]+", 3.9), ("[A-Za-z0-9+/_=-]+", 3.9)]
 
-#: Candidates that are never secrets, whatever their entropy: UUIDs, strings without a digit or without a
-#: letter, and strings that spell out a sequence or say that they are an example.
-ALLOWED = [
-    r"[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}",
-    r"[^0-9]+",
-    r"[^A-Za-z]+",
-    r"(?i).*(abcdefgh|example|01234567).*",
-]
+#: Candidates that are never secrets, whatever their entropy: strings without a digit or without a letter.
+ALLOWED = ["[^0-9]+", "[^A-Za-z]+"]
+
+#: Harmless parts, which end a candidate as a space would, so that a secret beside them is still judged: UUIDs, and words
+#: that spell out a sequence or say that they are an example (the second pattern matches their characters one by one).
+UUID = r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}(?![0-9A-Za-z])"
+_SAMPLES = "abcdefgh|example|01234567"
+SAMPLE_WORD = rf"(?i)(?:(?<![a-z0-9+])(?=[a-z0-9+]*(?:{_SAMPLES}))|\G(?!^))[a-z0-9+]"
 
 #: ASCII codes of the candidates' characters run from "+" to "z".
 _FIRST_CODE, _N_CODES = ord("+"), ord("z") - ord("+") + 1
@@ -97,6 +97,12 @@ def _random_part(found: Column) -> Column:
                        lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
 
 
+def _without_harmless_parts(text: Column) -> Column:
+    """``text`` with spaces in place of UUIDs and sample words; positions stay the same."""
+    text = F.when(text.rlike(UUID), F.regexp_replace(text, UUID, " " * 36)).otherwise(text)
+    return F.when(text.rlike(f"(?i){_SAMPLES}"), F.regexp_replace(text, SAMPLE_WORD, " ")).otherwise(text)
+
+
 def secret_spans(text: Column) -> Column:
     """All spans of a text as ``array<struct<start, kind, end>>``, sorted; ``kind`` numbers ``KINDS``."""
     text = F.coalesce(text, F.lit(""))
@@ -106,7 +112,7 @@ def secret_spans(text: Column) -> Column:
             r["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), r["end"].alias("end")))
 
     assigned = F.filter(_ranges(text, ASSIGN), lambda r: F.length(F.regexp_extract(r["found"], ASSIGN, 2)) >= 6)
-    candidates = F.filter(_ranges(text, CANDIDATE),
+    candidates = F.filter(_ranges(_without_harmless_parts(text), CANDIDATE),
                           lambda r: ~reduce(Column.__or__, [r["found"].rlike(f"^({a})$") for a in ALLOWED]))
     judged = F.transform(candidates, lambda r: F.struct(r["start"].alias("start"), _random_part(r["found"]).alias("part")))
     looks_random = F.transform(F.filter(judged, lambda r: r["part"]["first"].isNotNull()), lambda r: F.struct(

@@ -147,9 +147,12 @@ def _listed(spans: Column) -> Column:
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """The credentials in each document: counts by kind, all spans, and a digest of those of known form."""
     spans = F.col("spans")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
     known = F.filter(spans, lambda s: s["kind"] < KINDS.index("entropy"))
     return find_secrets(read_table(spark, folder, "documents")).select(
         "doc_id",
-        *[F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-          for k, kind in enumerate(KINDS[:3])],
+        *map(count, KINDS[:3]),
         F.sha2(_listed(known).cast("binary"), 256).alias("base_sha256"), _listed(spans).alias("spans"))

@@ -125,7 +125,7 @@ def cuts(word: str, common: set[str]) -> list[int]:
 def edit_keys(word: str, common: set[str]) -> list[tuple[int, str]]:
     """``(key, between)`` for the grams that each possible edit of ``word`` leaves alone, and the part between them.
 
-    Equal keys stand for equal grams before and behind the edit (but for chance, as the keys are hashes).
+    Equal grams before and behind the edit have equal keys; as keys are hashes, different ones sometimes do too.
     """
     size = len(word)
     before = cuts(word, common)
@@ -160,8 +160,12 @@ def near_words(words: DataFrame) -> DataFrame:
     keys = words.select("id", "word").mapInArrow(keyed, "id long, key long, between string")
     one, other = keys.toDF("a", "key", "part"), keys.toDF("b", "key", "other_part")
     # Equal ends don't change the number of edits, so the parts between them tell it.
-    pairs = one.join(other, "key").where("a < b and abs(length(part) - length(other_part)) <= 1") \
+    likely = one.join(other, "key").where("a < b and abs(length(part) - length(other_part)) <= 1") \
         .where(F.levenshtein("part", "other_part") == 1).select("a", "b").distinct()
+    # Different ends share a key now and then, so the whole words decide.
+    pairs = likely.join(words.select(F.col("id").alias("a"), F.col("word").alias("word_a")), "a") \
+        .join(words.select(F.col("id").alias("b"), F.col("word").alias("word_b")), "b") \
+        .where(F.levenshtein("word_a", "word_b", 1) == 1).select("a", "b")
     return pairs.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
 
 

@@ -56,6 +56,14 @@ def test_variants_equal_a_comparison_of_all_words(spark, tmp_path):
     assert report(spark, tmp_path, rows) == expected
 
 
+def test_words_with_colliding_keys_are_not_near(spark, tmp_path):
+    one, other = "otoqznop", "rpzzxvru"
+    assert crc32(one.encode()) == crc32(other.encode())
+    draw = random.Random(5)
+    rows = [(i, f"{w} " * 3) for i, w in enumerate([f"{one}é", f"{other}ü", *["".join(draw.choices("abcdefghijklm", k=9)) for _ in range(200)]])]
+    assert report(spark, tmp_path, rows) == brute_force(rows)
+
+
 def test_words_of_odd_texts():
     text = "Naïve’s Œuvre, CAFÉ_déjà-vu¿ 中文abc\U0001f600d"
     assert [w.decode() for w in text_words(text.encode())] == [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(text)]

@@ -146,6 +146,11 @@ def edit_keys(word: str, common: set[str]) -> list[tuple[int, str]]:
     return [((left[a] << 32 | right[b]) - 2**63, word[a:b]) for a, b in spans]
 
 
+def in_tasks(table: DataFrame) -> DataFrame:
+    """``table``, to be joined in tasks: tables of words look small on disk, but fill the driver if it has to send them out."""
+    return table.hint("merge")
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """``a`` and ``b``, both ways round, for every two rows of ``words`` (``id``, ``word``) with near words."""
     common = common_grams(words)
@@ -160,11 +165,11 @@ def near_words(words: DataFrame) -> DataFrame:
     keys = words.select("id", "word").mapInArrow(keyed, "id long, key long, between string")
     one, other = keys.toDF("a", "key", "part"), keys.toDF("b", "key", "other_part")
     # Equal ends don't change the number of edits, so the parts between them tell it.
-    likely = one.join(other, "key").where("a < b and abs(length(part) - length(other_part)) <= 1") \
+    likely = one.join(in_tasks(other), "key").where("a < b and abs(length(part) - length(other_part)) <= 1") \
         .where(F.levenshtein("part", "other_part") == 1).select("a", "b").distinct()
     # Different ends share a key now and then, so the whole words decide.
-    pairs = likely.join(words.select(F.col("id").alias("a"), F.col("word").alias("word_a")), "a") \
-        .join(words.select(F.col("id").alias("b"), F.col("word").alias("word_b")), "b") \
+    pairs = likely.join(in_tasks(words.select(F.col("id").alias("a"), F.col("word").alias("word_a"))), "a") \
+        .join(in_tasks(words.select(F.col("id").alias("b"), F.col("word").alias("word_b"))), "b") \
         .where(F.levenshtein("word_a", "word_b", 1) == 1).select("a", "b")
     return pairs.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
 
@@ -177,7 +182,7 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     roots = stored(forms.select("id", F.col("form").alias("root")), "spelling")
     while True:
         further = roots.select(F.col("id").alias("root"), F.col("root").alias("further"))
-        ahead = stored(roots.join(further, "root", "left"), "spelling")
+        ahead = stored(roots.join(in_tasks(further), "root", "left"), "spelling")
         roots = ahead.select("id", F.coalesce("further", "root").alias("root"))
         if ahead.where("further is not null").isEmpty():
             return roots
@@ -189,11 +194,11 @@ def spelling_variants(docs: DataFrame) -> DataFrame:
     words = stored(count_words(docs).orderBy(F.desc("n"), "word").withColumn("id", F.monotonically_increasing_id()), "spelling")
     near = near_words(words).groupBy(F.col("a").alias("id")).agg(F.count("*").alias("n_near"), F.min("b").alias("best"))
     best = words.select(F.col("id").alias("best"), F.col("word").alias("form"), F.col("n").alias("form_n"))
-    listed = stored(words.join(near, "id", "left").join(best, "best", "left"), "spelling")
+    listed = stored(words.join(in_tasks(near), "id", "left").join(in_tasks(best), "best", "left"), "spelling")
     has_form = F.col("form_n") >= 2 * F.col("n")
     roots = follow_forms(listed.where(has_form).select("id", F.col("best").alias("form")))
-    named = roots.join(words.select(F.col("id").alias("root"), F.col("word").alias("root_word")), "root").select("id", "root_word")
-    return listed.join(named, "id", "left").select(
+    named = roots.join(in_tasks(words.select(F.col("id").alias("root"), F.col("word").alias("root_word"))), "root").select("id", "root_word")
+    return listed.join(in_tasks(named), "id", "left").select(
         "word", F.when(has_form, F.col("form")).alias("form"), F.coalesce("root_word", "word").alias("root"), "n",
         F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"), F.when(has_form, F.col("form_n")).alias("form_n"))
 

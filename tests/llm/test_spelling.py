@@ -5,7 +5,7 @@ import re
 from collections import Counter
 from zlib import crc32
 
-from rentscope.llm.spelling import spelling_report, text_words
+from rentscope.llm.spelling import spelling_report, spelling_variants, text_words
 
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
 
@@ -64,6 +64,13 @@ def test_words_with_colliding_keys_are_not_near(spark, tmp_path):
     assert report(spark, tmp_path, rows) == brute_force(rows)
 
 
+def test_no_table_of_words_is_sent_through_the_driver(spark):
+    docs = spark.createDataFrame([(1, "three three threes three threes threes threes three three three")], "doc_id long, text string")
+    variants = spelling_variants(docs)
+    assert variants.count() == 2
+    assert "Broadcast" not in variants._jdf.queryExecution().executedPlan().toString()
+
+
 def test_words_of_odd_texts():
     text = "Naïve’s Œuvre, CAFÉ_déjà-vu¿ 中文abc\U0001f600d"
     assert [w.decode() for w in text_words(text.encode())] == [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(text)]

@@ -94,6 +94,24 @@ def test_rows_do_not_see_their_own_label(spark):
     assert own["_enc_wall"] == pytest.approx(encoding.prior)
 
 
+@pytest.mark.parametrize("sent_bytes", [M.SENT_BYTES, 0])
+def test_encoding_joins_each_text_column_once(spark, monkeypatch, sent_bytes):
+    monkeypatch.setattr(M, "SENT_BYTES", sent_bytes)
+    rows = spark.createDataFrame([(i, "ab"[i % 2], None if i % 3 else "x", float(i)) for i in range(40)],
+                                 "a_offer_id long, wall string, region string, label double")
+    encoding = M.fit_category_encoding(rows, ["wall", "region"])
+    encoded = encoding.transform(rows, out_of_fold=True)
+    assert encoded._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 2
+    folds = {r[0]: r[1] for r in rows.select("a_offer_id", M._fold("a_offer_id", encoding.folds)).collect()}
+    found = encoded.collect()
+    for column in ["wall", "region"]:
+        for r in found:
+            others = [o.label for o in found if o[column] == r[column] and folds[o.a_offer_id] != folds[r.a_offer_id]]
+            mean = (sum(others) + encoding.prior * encoding.smoothing) / (len(others) + encoding.smoothing)
+            assert r[f"_enc_{column}"] == pytest.approx(mean)
+        assert encoding.smallest()[column] == pytest.approx(min(r[f"_enc_{column}"] for r in found))
+
+
 def test_search_continues_where_it_stopped(spark, pairs):
     folder = new_work_dir(spark, "test-search")
     trials = [{"trial": t, "iterations": 3, "learning_rate": 0.1 * t, "depth": t, "subsample": 1.0, "colsample_bylevel": 1.0,

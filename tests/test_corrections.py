@@ -9,7 +9,8 @@ from rentscope.operators import corrections as M
 from rentscope.operators import explanations as E
 from rentscope.operators.tuning import tune
 from rentscope.operators.valuation import mape
-from rentscope.session import new_work_dir
+from rentscope.plans.pipeline import pipeline_for
+from rentscope.session import new_work_dir, written
 
 PARAMS = {"iterations": 6, "depth": 2, "learning_rate": 0.3}
 
@@ -176,3 +177,16 @@ def test_nothing_to_explain(with_floor, floor_model):
     none = with_floor.where("false")
     assert E.explain_corrections(floor_model, none).count() == 0
     assert {r.mape_increase for r in E.permutation_importance(floor_model, none).collect()} == {None}
+
+
+def test_model_jobs_read_cleaned_pairs_that_are_written_once(spark, small_tables):
+    stages = pipeline_for(spark, small_tables)
+    assert "Join" not in stages.model_pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert stages.model_pairs.columns == stages.corrections_split.columns
+    assert stages.model_pairs.exceptAll(stages.corrections_split).isEmpty()
+    assert stages.corrections_split.exceptAll(stages.model_pairs).isEmpty()
+
+
+def test_written_tables_may_be_empty(spark):
+    none = spark.createDataFrame([], "id long, split string")
+    assert written(none, "empty", by="split").collect() == []

@@ -5,7 +5,14 @@ import datetime as dt
 import pytest
 
 from rentscope.operators.catalog import build_catalog
-from rentscope.schema import LOADED_PAIR_SCHEMA
+from rentscope.operators.cleaning import clean_pairs
+from rentscope.operators.splits import chronological_split
+from rentscope.schema import ATTRIBUTES, LOADED_PAIR_SCHEMA
+from rentscope.sources.config import ColumnPolicy, FillRule, Flag
+
+FLAGS = [Flag(name="stove", position=1, source_column="amenities", terms=("Stove",)),
+         Flag(name="park", position=2, source_column="infrastructure", terms=("Park", "Garden"))]
+POLICY = ColumnPolicy("keep_all", tuple(FillRule(name, "keep", i) for i, (name, _) in enumerate(ATTRIBUTES)))
 
 
 @pytest.fixture
@@ -43,3 +50,18 @@ def test_catalog_carries_each_record_once(pairs, shuffles):
     record = sum(f.dataType().defaultSize() for f in catalog._jdf.schema().fields())
     [moved] = shuffles(catalog)
     assert sum(kind.defaultSize() for kind in moved.values()) < 2 * record
+
+
+def test_splitting_cleaned_pairs_moves_them_twice_without_their_texts(pairs, shuffles):
+    catalog = build_catalog(pairs).localCheckpoint()
+    assignment = pairs.selectExpr("a_offer_id", "'train' AS split").distinct().localCheckpoint()
+    split = chronological_split(clean_pairs(pairs, POLICY, FLAGS, catalog, prefilled=True), assignment=assignment)
+    moved = [columns for columns in shuffles(split) if {"a_price", "b_price"} <= set(columns)]
+    assert len(moved) == 2
+    assert not [c for columns in moved for c, kind in columns.items() if "amenities" in c and kind.typeName() == "string"]
+
+
+def test_flags_come_from_own_texts_else_from_the_catalog(pairs):
+    cleaned = clean_pairs(pairs, POLICY, FLAGS, build_catalog(pairs), prefilled=True)
+    found = {(r["a_offer_id"], r["b_offer_id"]): (r["a_stove"], r["a_park"], r["b_stove"], r["b_park"]) for r in cleaned.collect()}
+    assert found == {(1, 2): (1, 0, 0, 1), (1, 3): (1, 0, 0, 0), (2, 1): (0, 1, 1, 0)}

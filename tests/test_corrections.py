@@ -88,6 +88,13 @@ def test_growing_fits_end_by_the_patience_rule(monkeypatch, spark):
     assert fitted == [60, 120, 400]
 
 
+def test_tasks_of_a_fit_grow_with_the_pairs_instead_of_in_number(spark, monkeypatch):
+    monkeypatch.setattr(M, "TASK_ROWS", 10)
+    monkeypatch.setattr(M, "MOST_TASK_ROWS", 50)
+    tasks = lambda rows: M.in_large_tasks(spark.range(0, rows, 1, 40)).rdd.getNumPartitions()
+    assert [tasks(rows) for rows in (0, 25, 200, 1000)] == [1, 3, spark.sparkContext.defaultParallelism, 20]
+
+
 def test_rows_do_not_see_their_own_label(spark):
     rows = spark.createDataFrame([(1, "a", 5.0), (2, "b", 1.0), (3, "b", 1.0)], "a_offer_id long, wall string, label double")
     encoding = M.fit_category_encoding(rows, ["wall"])

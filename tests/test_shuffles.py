@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentscope.operators.catalog import build_catalog
 from rentscope.operators.cleaning import clean_pairs
+from rentscope.operators.imputation import fit_policy
 from rentscope.operators.splits import chronological_split
 from rentscope.schema import ATTRIBUTES, LOADED_PAIR_SCHEMA
 from rentscope.sources.config import ColumnPolicy, FillRule, Flag
@@ -52,6 +54,13 @@ def test_catalog_carries_each_record_once(pairs, shuffles):
     assert sum(kind.defaultSize() for kind in moved.values()) < 2 * record
 
 
+def test_group_means_leave_flats_where_they_are(pairs, shuffles):
+    policy = ColumnPolicy("grouped", (FillRule("is_apartment_mean", "group_mean", 1, group_column="wall_material_fillna_sim_low"),))
+    fitted, filled = fit_policy(build_catalog(pairs).localCheckpoint(), policy)
+    moved = shuffles(filled) + shuffles(fitted.fill(pairs, "a_", F.lit(True)))
+    assert moved and not [columns for columns in moved if {"offer_id", "a_offer_id"} & set(columns)]
+
+
 def test_splitting_cleaned_pairs_moves_them_twice_without_their_texts(pairs, shuffles):
     catalog = build_catalog(pairs).localCheckpoint()
     assignment = pairs.selectExpr("a_offer_id", "'train' AS split").distinct().localCheckpoint()

@@ -40,9 +40,10 @@ def start_pair_stream(spark: SparkSession, landing_dir: str, table_path: str, ch
     return writer.start()
 
 
-def run_pair_stream(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str) -> DataFrame:
+def run_pair_stream(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str,
+                    files_per_batch: int = 1) -> DataFrame:
     """Process every landed extract not yet loaded, then return the table."""
-    query = start_pair_stream(spark, landing_dir, table_path, checkpoint_dir, available_now=True)
+    query = start_pair_stream(spark, landing_dir, table_path, checkpoint_dir, True, files_per_batch)
     query.awaitTermination()
     return read_stream_table(spark, table_path)
 

@@ -28,6 +28,6 @@ def test_parts_grow_in_number_with_the_stored_pairs(spark, small_tables, few_par
 
 
 def test_small_tables_leave_the_settings_alone(spark, small_tables, few_parts):
-    Pipeline(spark, small_tables)
+    Pipeline(spark, small_tables).pairs.count()
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
